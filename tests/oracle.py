@@ -27,9 +27,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6)
+        return float(value)
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,7 +40,16 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    return tuple((v is None, str(type(v)), f"{v:.4g}" if isinstance(v, float) else str(v))
+                 for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalise(rows) -> list[tuple]:
@@ -53,5 +62,5 @@ def assert_same(spark_df, data_dir: str, sql: str) -> int:
     want = normalise(duck(data_dir, sql))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
     return len(got)

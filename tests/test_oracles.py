@@ -34,3 +34,27 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+from tenantpulse.plans import activity_metrics as am
+
+ACTIVITY_CASES = [
+    (am.decode_activity_events, am.DECODE_ACTIVITY_EVENTS_SQL),
+    (am.activity_frequency, am.ACTIVITY_FREQUENCY_SQL),
+    (am.users_per_tenant, am.USERS_PER_TENANT_SQL),
+    (am.last_activity_per_tenant, am.LAST_ACTIVITY_PER_TENANT_SQL),
+    (am.tenant_sentiment_summary, am.TENANT_SENTIMENT_SUMMARY_SQL),
+    (am.dormant_tenants, am.DORMANT_TENANTS_SQL),
+    (am.login_lake_job_funnel, am.LOGIN_LAKE_JOB_FUNNEL_SQL),
+    (am.idle_after_login, am.IDLE_AFTER_LOGIN_SQL),
+    (am.visit_durations, am.VISIT_DURATIONS_SQL),
+    (am.route_activity_events, am.ROUTE_ACTIVITY_EVENTS_SQL),
+    (am.tenant_usage_dashboard, am.TENANT_USAGE_DASHBOARD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ACTIVITY_CASES, ids=[c[0].__name__ for c in ACTIVITY_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_activity_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)
