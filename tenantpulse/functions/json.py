@@ -23,7 +23,7 @@ def is_object(variant: Column) -> Column:
 
 def field(variant: Column, name: str) -> Column:
     """The raw VARIANT value of a top-level field (null when absent)."""
-    return F.variant_get(variant, f"$.{name}")
+    return F.variant_get(variant, f"$.{name}", "variant")
 
 
 def json_type(variant: Column, name: str) -> Column:

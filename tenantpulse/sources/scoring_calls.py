@@ -27,7 +27,7 @@ def decode(calls: DataFrame) -> DataFrame:
     employees = F.coalesce(F.try_variant_get(b, "$.employees", "bigint"),
                            F.try_variant_get(b, "$.employee", "bigint"))
     response = J.parse(F.col("response_body"))
-    first = F.variant_get(response, "$.predictions[0]")
+    first = F.try_variant_get(response, "$.predictions[0]", "variant")
     ok = F.col("status_code") == 200
     score = F.when(ok, F.try_variant_get(first, "$.score", "double"))
     label = F.when(ok, F.try_variant_get(first, "$.predicted_label", "int"))

@@ -58,3 +58,22 @@ ACTIVITY_CASES = [
 def test_activity_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+from tenantpulse.plans import message_tables as mt
+from tenantpulse.plans import scoring_calls as sc
+
+MESSAGE_CASES = [
+    (mt.decode_job_messages, mt.DECODE_JOB_MESSAGES_SQL),
+    (mt.reject_job_messages, mt.REJECT_JOB_MESSAGES_SQL),
+    (mt.latest_company_profiles, mt.LATEST_COMPANY_PROFILES_SQL),
+    (sc.successful_scores, sc.SUCCESSFUL_SCORES_SQL),
+    (sc.apply_churn_verdicts, sc.APPLY_CHURN_VERDICTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MESSAGE_CASES, ids=[c[0].__name__ for c in MESSAGE_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_message_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)
