@@ -77,3 +77,20 @@ MESSAGE_CASES = [
 def test_message_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+from tenantpulse.plans import tenant_changes as tc
+
+CHANGE_CASES = [
+    (tc.register_tenants, tc.REGISTER_TENANTS_SQL),
+    (tc.update_tenants, tc.UPDATE_TENANTS_SQL),
+    (tc.delete_tenants, tc.DELETE_TENANTS_SQL),
+    (tc.apply_tenant_changes, tc.APPLY_TENANT_CHANGES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CHANGE_CASES, ids=[c[0].__name__ for c in CHANGE_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_change_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)
