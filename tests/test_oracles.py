@@ -94,3 +94,27 @@ CHANGE_CASES = [
 def test_change_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+from tenantpulse.plans import training as tr
+
+TRAINING_CASES = [
+    (tr.profile_numeric, tr.PROFILE_NUMERIC_SQL),
+    (tr.label_counts, tr.LABEL_COUNTS_SQL),
+    (tr.distinct_industries, tr.DISTINCT_INDUSTRIES_SQL),
+    (tr.profile_histograms, tr.PROFILE_HISTOGRAMS_SQL),
+    (tr.prepare_training_table, tr.PREPARE_TRAINING_TABLE_SQL),
+    (tr.encode_industry_fitted, tr.ENCODE_INDUSTRY_FITTED_SQL),
+    (tr.split_train_holdout, tr.SPLIT_TRAIN_HOLDOUT_SQL),
+    (tr.confusion_matrix, tr.CONFUSION_MATRIX_SQL),
+    (tr.sensitivity_specificity, tr.SENSITIVITY_SPECIFICITY_SQL),
+    (tr.prediction_errors, tr.PREDICTION_ERRORS_SQL),
+    (tr.export_training_splits, tr.EXPORT_TRAINING_SPLITS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TRAINING_CASES, ids=[c[0].__name__ for c in TRAINING_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_training_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)
