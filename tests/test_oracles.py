@@ -67,6 +67,7 @@ MESSAGE_CASES = [
     (mt.decode_job_messages, mt.DECODE_JOB_MESSAGES_SQL),
     (mt.reject_job_messages, mt.REJECT_JOB_MESSAGES_SQL),
     (mt.latest_company_profiles, mt.LATEST_COMPANY_PROFILES_SQL),
+    (mt.reject_company_messages, mt.REJECT_COMPANY_MESSAGES_SQL),
     (sc.successful_scores, sc.SUCCESSFUL_SCORES_SQL),
     (sc.apply_churn_verdicts, sc.APPLY_CHURN_VERDICTS_SQL),
 ]
