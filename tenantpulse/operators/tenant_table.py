@@ -26,10 +26,13 @@ METHODS = ("POST", "PUT", "DELETE")
 
 
 def distinct_changes(changes: DataFrame, method: str | None = None) -> DataFrame:
-    """Requests once per ``change_id``, optionally of one method."""
+    """Requests once per ``change_id``, optionally of one method.
+
+    Retries repeat whole rows, so ``distinct`` keeps one per ``change_id``
+    (a hash aggregation), and the method filter reaches the scan."""
     if method:
         changes = changes.where(F.col("method") == method)
-    return changes.dropDuplicates(["change_id"])
+    return changes.distinct()
 
 
 def registration_values() -> list[Column]:

@@ -13,10 +13,11 @@ specification, ``partitionBy(username).orderBy(ts, id, source)``:
 * an event belongs to its visit when no end occurred between the visit's login
   and the event itself.
 
-All window columns share that specification, so Spark shuffles and sorts the
-events once; the per-visit aggregation that follows groups by
-``(username, visit_no)``, which the username partitioning already satisfies,
-so it adds no shuffle either.
+The events are partitioned by username once, before de-duplication: every
+later step - removing redelivered copies, the running sums, the per-visit
+aggregation by ``(username, visit_no)``, the user's registration lookup and
+its join - is keyed by a superset of ``username`` and reuses that
+partitioning, so the clickstream is shuffled a single time.
 """
 
 from __future__ import annotations
@@ -24,13 +25,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantpulse.sources.activity import VISIT_TYPES, user_companies
+from tenantpulse.sources.activity import VISIT_TYPES, flat_columns, user_companies
 
 LOGIN = "UserLogin"
 END_TYPES = ("UserLogoff", "SessionTimeout")
 NON_ACTIONS = (LOGIN, *END_TYPES)
 
 
+def user_events(events: DataFrame) -> DataFrame:
+    """Timed events with a username that visits or registration need, once
+    per (id, source), hash-partitioned by username."""
+    wanted = (F.col("time").isNotNull() & F.col("data.username").isNotNull()
+              & F.col("data.eventType").isin(*VISIT_TYPES, "UserAdded"))
+    return (events.where(wanted).select(*flat_columns())
+            .repartition("username").distinct())
+
+
 def visit_events(flat: DataFrame) -> DataFrame:
     """Events of visits, each tagged with ``visit_no`` and its position."""
     seq = flat.where(F.col("ts").isNotNull() & F.col("username").isNotNull()
@@ -53,14 +63,14 @@ def visit_events(flat: DataFrame) -> DataFrame:
     return tagged.where(member)
 
 
-def visits(flat: DataFrame) -> DataFrame:
+def visits(events: DataFrame) -> DataFrame:
     """One row per visit with its company, timing, actions and funnel marks.
 
-    ``flat`` is the de-duplicated clickstream (see ``sources.activity.flatten``)
-    restricted to timed events. The visit's company is the login's subject,
-    else the subject of the user's earliest ``UserAdded`` event; visits with no
-    company are dropped.
+    ``events`` is the raw clickstream. The visit's company is the login's
+    subject, else the subject of the user's earliest ``UserAdded`` event;
+    visits with no company are dropped.
     """
+    flat = user_events(events)
     ev = visit_events(flat)
     et = F.col("event_type")
     per_visit = (ev.groupBy("username", "visit_no")
@@ -71,15 +81,11 @@ def visits(flat: DataFrame) -> DataFrame:
                       F.min(F.when(et == "LakeAccess", F.col("pos"))).alias("first_lake"),
                       F.max(F.when(et == "JobSubmitted", F.col("pos"))).alias("last_job"),
                       F.max_by(et, F.col("pos")).alias("last_type")))
-    need_lookup = per_visit.where(F.col("login_subject").isNull())
-    resolved = (need_lookup.join(user_companies(flat), "username", "left")
-                .withColumn("company_id", F.col("user_company")).drop("user_company"))
-    direct = (per_visit.where(F.col("login_subject").isNotNull())
-              .withColumn("company_id", F.col("login_subject")))
+    resolved = (per_visit.join(user_companies(flat), "username", "left")
+                .withColumn("company_id", F.coalesce("login_subject", "user_company")))
     ended = (F.when(F.col("last_type") == "UserLogoff", "logoff")
              .when(F.col("last_type") == "SessionTimeout", "timeout").otherwise("open"))
-    return (direct.unionByName(resolved)
-            .where(F.col("company_id").isNotNull())
+    return (resolved.where(F.col("company_id").isNotNull())
             .select("company_id", "username", "visit_no", "login_ts", "last_ts", "actions",
                     F.col("first_lake").isNotNull().alias("lake"),
                     F.coalesce(F.col("last_job") > F.col("first_lake"), F.lit(False)).alias("lake_job"),

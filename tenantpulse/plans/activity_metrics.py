@@ -64,8 +64,10 @@ visits AS (
 
 
 def _flat_timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat = A.flatten(tables.activity_events(spark, data_dir))
-    return flat.where(F.col("ts").isNotNull())
+    # Copies of an event are identical, so dropping untimed rows before the
+    # de-duplication is equivalent and lets the scan skip them.
+    events = tables.activity_events(spark, data_dir).where(F.col("time").isNotNull())
+    return A.flatten(events)
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +226,7 @@ WHERE s.last_seen IS NULL OR CAST(s.last_seen AS DATE) < DATE '2026-06-30' - 29
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.visits(_flat_timed(spark, data_dir))
+    return V.visits(tables.activity_events(spark, data_dir))
 
 
 def login_lake_job_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,17 +24,25 @@ ACTIVITY_COLUMNS = ["id", "source", "type", "event_type", "username", "company_i
                     "nb_jobs", "data_size"]
 
 
+def flat_columns() -> list:
+    return [F.col("id"), F.col("source"), F.col("type"), F.col("subject"),
+            F.col("time").alias("ts"),
+            F.col("data.eventType").alias("event_type"),
+            F.col("data.username").alias("username"),
+            F.col("data.tenantName").alias("tenant_name"),
+            F.col("data.sentiment").alias("sentiment"),
+            F.col("data.nbJobs").alias("nb_jobs"),
+            F.col("data.dataSize").alias("data_size")]
+
+
 def flatten(events: DataFrame) -> DataFrame:
-    """One row per distinct (id, source) with the CloudEvent's data flattened."""
-    return (events.dropDuplicates(EVENT_KEY)
-            .select("id", "source", "type", "subject",
-                    F.col("time").alias("ts"),
-                    F.col("data.eventType").alias("event_type"),
-                    F.col("data.username").alias("username"),
-                    F.col("data.tenantName").alias("tenant_name"),
-                    F.col("data.sentiment").alias("sentiment"),
-                    F.col("data.nbJobs").alias("nb_jobs"),
-                    F.col("data.dataSize").alias("data_size")))
+    """One row per distinct (id, source) with the CloudEvent's data flattened.
+
+    Redelivered copies of an event are identical rows, so a ``distinct`` over
+    the flattened columns keeps exactly one per (id, source). It plans as a
+    hash aggregation that drops copies map-side, and filters applied later
+    are pushed below it into the Parquet scan."""
+    return events.select(*flat_columns()).distinct()
 
 
 def user_companies(flat: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tenantpulse.operators import visits as V
 from tenantpulse.session import new_run_dir
-from tenantpulse.sources import activity as A
 from tenantpulse.streaming import common as C
 
 USER_BUCKETS = 64
@@ -53,8 +52,7 @@ def stream_login_funnel(spark: SparkSession, data_dir: str, output_dir: str | No
                    .join(touched.withColumnRenamed("user_bucket", "_b"),
                          F.col("data.username") == F.col("username"), "left_semi")
                    .drop("user_bucket", "batch"))
-        flat = A.flatten(history).where(F.col("ts").isNotNull())
-        rebuilt = V.visits(flat)
+        rebuilt = V.visits(history)
         kept = visits.before(batch_id).join(touched.select("username"), "username", "left_anti")
         visits.write(kept.unionByName(rebuilt.select(*kept.columns)), batch_id)
         arrived.unpersist()
