@@ -123,31 +123,68 @@ VERSION_SCHEMA = ("company_id string, arrival_ts timestamp, sequence_number stri
                   "job90 bigint, monthly_fee double, total_fee double")
 
 
-def as_of_profiles(jobs: DataFrame, versions: DataFrame) -> DataFrame:
+PROFILE_FIELDS = ["industry", "revenue", "employees", "job30", "job90", "monthly_fee",
+                  "total_fee"]
+
+
+def _carry_forward(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Within each ``keys`` group ordered by (t, kind, seq), replace ``p`` by
+    the newest non-null ``p`` at or before the row."""
+    w = (Window.partitionBy(*keys).orderBy("t", "kind", "seq")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("p", F.last("p", ignorenulls=True).over(w))
+
+
+def as_of_profiles(jobs: DataFrame, versions: DataFrame,
+                   bucket_seconds: int = 86_400) -> DataFrame:
     """Each job with the latest profile of its company received at or before
     the job's time (a profile wins ties; ties between profiles go to the
     greater sequence number); ``p`` is null when there is none.
 
-    Jobs and profile versions are unioned and sorted once per company; a
-    running ``last(..., ignorenulls)`` carries the newest profile forward to
-    each job. No job is paired with more than one profile, so the cost is a
-    sort, not a product of jobs and versions.
+    Jobs and profile versions are sorted together and a running
+    ``last(..., ignorenulls)`` carries the newest profile forward to each job,
+    so no job is ever paired with more than one profile. To keep one busy
+    company from landing in a single task, the sort is split by (company,
+    time bucket): each bucket starts from the profile current at its start,
+    found by the same carry-forward over only the distinct (company, bucket)
+    pairs that have jobs, which is a small table.
     """
-    profile = F.struct(*[F.col(c) for c in ["industry", "revenue", "employees", "job30",
-                                           "job90", "monthly_fee", "total_fee"]])
-    v = versions.select("company_id", F.col("arrival_ts").alias("t"), F.lit(0).alias("kind"),
-                        F.col("sequence_number").alias("seq"), profile.alias("p"),
-                        *[F.lit(None).cast(t).alias(c) for c, t in
-                          (("shard_id", "string"), ("sequence_number", "string"),
-                           ("nb_jobs", "bigint"))])
-    j = jobs.select("company_id", F.col("ts").alias("t"), F.lit(1).alias("kind"),
-                    F.lit(None).cast("string").alias("seq"),
-                    F.lit(None).cast(profile_type(versions)).alias("p"),
+    micros = F.lit(bucket_seconds * 1_000_000)
+
+    def bucket(c):
+        return F.floor(F.unix_micros(c) / micros).cast("long")
+
+    profile = F.struct(*[F.col(c) for c in PROFILE_FIELDS])
+    ptype = profile_type(versions)
+    v = versions.select("company_id", F.col("arrival_ts").alias("t"),
+                        bucket(F.col("arrival_ts")).alias("b"), F.lit(1).alias("kind"),
+                        F.col("sequence_number").alias("seq"), profile.alias("p"))
+    j = jobs.select("company_id", F.col("ts").alias("t"), bucket(F.col("ts")).alias("b"),
                     "shard_id", "sequence_number", "nb_jobs")
-    w = (Window.partitionBy("company_id").orderBy("t", "kind", "seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = v.unionByName(j).withColumn("p", F.last("p", ignorenulls=True).over(w))
-    return carried.where(F.col("kind") == 1).select(
+    keys = j.select("company_id", "b").distinct()
+    # Carry-in: the newest profile strictly before each bucket's first instant.
+    starts = keys.select("company_id", F.timestamp_micros(F.col("b") * micros).alias("t"),
+                         "b", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("seq"),
+                         F.lit(None).cast(ptype).alias("p"))
+    carried = (_carry_forward(starts.unionByName(v), ["company_id"])
+               .where(F.col("kind") == 0).select("company_id", "b", "t", "p"))
+    carry_rows = carried.select("company_id", "b", F.col("t"), F.lit(0).alias("kind"),
+                                F.lit(None).cast("string").alias("seq"), "p",
+                                *[F.lit(None).cast(t).alias(c) for c, t in
+                                  (("shard_id", "string"), ("sequence_number", "string"),
+                                   ("nb_jobs", "bigint"))])
+    in_bucket = (v.join(keys, ["company_id", "b"], "left_semi")
+                 .select("company_id", "b", "t", "kind", "seq", "p",
+                         *[F.lit(None).cast(t).alias(c) for c, t in
+                           (("shard_id", "string"), ("sequence_number", "string"),
+                            ("nb_jobs", "bigint"))]))
+    job_rows = j.select("company_id", "b", "t", F.lit(2).alias("kind"),
+                        F.lit(None).cast("string").alias("seq"),
+                        F.lit(None).cast(ptype).alias("p"), "shard_id", "sequence_number",
+                        "nb_jobs")
+    merged = _carry_forward(carry_rows.unionByName(in_bucket).unionByName(job_rows),
+                            ["company_id", "b"])
+    return merged.where(F.col("kind") == 2).select(
         "shard_id", "sequence_number", "company_id", F.col("t").alias("ts"), "nb_jobs", "p")
 
 
