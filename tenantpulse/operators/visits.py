@@ -5,19 +5,19 @@ ends at the next ``UserLogoff`` or ``SessionTimeout`` (included), else at the
 last event before the next login or the user's last event. Events before a
 user's first login, or after a visit's end, belong to no visit.
 
-The sessionization is expressed with running sums over one window
-specification, ``partitionBy(username).orderBy(ts, id, source)``:
+The sessionization is a set of running sums over the user's ordered events:
 
 * ``visit_no``: logins so far - the visit an event falls in;
 * ``ends_through``: logoffs and timeouts so far;
 * an event belongs to its visit when no end occurred between the visit's login
   and the event itself.
 
-The events are partitioned by username once, before de-duplication: every
-later step - removing redelivered copies, the running sums, the per-visit
-aggregation by ``(username, visit_no)``, the user's registration lookup and
-its join - is keyed by a superset of ``username`` and reuses that
-partitioning, so the clickstream is shuffled a single time.
+Running sums are associative, so one user's timeline need not sit in one
+task. Events are partitioned by (username, time bucket); each bucket computes
+local running sums, a small table of per-bucket totals gives every bucket its
+offsets (prefix sums over the user's earlier buckets), and local plus offset
+is the user-wide value. A user with a huge share of the clickstream is thus
+spread over as many tasks as it has active buckets.
 """
 
 from __future__ import annotations
@@ -30,47 +30,75 @@ from tenantpulse.sources.activity import VISIT_TYPES, flat_columns, user_compani
 LOGIN = "UserLogin"
 END_TYPES = ("UserLogoff", "SessionTimeout")
 NON_ACTIONS = (LOGIN, *END_TYPES)
+ORDER = ["ts", "id", "source"]
+BUCKET_SECONDS = 86_400
 
 
-def user_events(events: DataFrame) -> DataFrame:
+def user_events(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Timed events with a username that visits or registration need, once
-    per (id, source), hash-partitioned by username."""
+    per (id, source), hash-partitioned by (username, time bucket)."""
     wanted = (F.col("time").isNotNull() & F.col("data.username").isNotNull()
               & F.col("data.eventType").isin(*VISIT_TYPES, "UserAdded"))
+    micros = F.lit(bucket_seconds * 1_000_000)
     return (events.where(wanted).select(*flat_columns())
-            .repartition("username").distinct())
+            .withColumn("b", F.floor(F.unix_micros(F.col("ts")) / micros).cast("long"))
+            .repartition("username", "b").distinct())
 
 
 def visit_events(flat: DataFrame) -> DataFrame:
-    """Events of visits, each tagged with ``visit_no`` and its position."""
-    seq = flat.where(F.col("ts").isNotNull() & F.col("username").isNotNull()
-                     & F.col("event_type").isin(*VISIT_TYPES))
-    w = (Window.partitionBy("username").orderBy("ts", "id", "source")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    is_login = (F.col("event_type") == LOGIN).cast("int")
-    is_end = F.col("event_type").isin(*END_TYPES).cast("int")
-    tagged = seq.select("username", "id", "source", "ts", "event_type", "subject",
-                        is_end.alias("is_end"),
-                        F.sum(is_login).over(w).alias("visit_no"),
-                        F.sum(is_end).over(w).alias("ends_through"),
-                        F.row_number().over(Window.partitionBy("username")
-                                            .orderBy("ts", "id", "source")).alias("pos"))
-    at_login = F.last(F.when(F.col("event_type") == LOGIN, F.col("ends_through")),
-                      ignorenulls=True).over(w)
-    tagged = tagged.withColumn("ends_at_login", at_login)
-    member = (F.col("visit_no") > 0) & (F.col("ends_through") - F.col("is_end")
-                                        == F.col("ends_at_login"))
-    return tagged.where(member)
-
-
-def visits(events: DataFrame) -> DataFrame:
+    """Events of visits, each tagged with its user-wide ``visit_no`` and
+    position ``pos``."""
+    seq = flat.where(F.col("event_type").isin(*VISIT_TYPES))
+    local = (Window.partitionBy("username", "b").orderBy(*ORDER)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_login = (F.col("event_type") == LOGIN).cast("long")
+    is_end = F.col("event_type").isin(*END_TYPES).cast("long")
+    tagged = seq.select("username", "b", "id", "source", "ts", "event_type", "subject",
+                        is_login.alias("is_login"), is_end.alias("is_end"),
+                        F.sum(is_login).over(local).alias("l_logins"),
+                        F.sum(is_end).over(local).alias("l_ends"),
+                        F.count(F.lit(1)).over(local).alias("l_pos"))
+    tagged = tagged.withColumn(
+        "l_login_ends", F.last(F.when(F.col("is_login") == 1, F.col("l_ends")),
+                               ignorenulls=True).over(local))
+    # One row per (user, bucket): its totals and the local end count at its
+    # last login. Prefix sums over a user's buckets turn these into offsets.
+    per_bucket = (tagged.groupBy("username", "b")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("is_login").alias("logins"),
+                       F.sum("is_end").alias("ends"),
+                       F.max_by(F.when(F.col("is_login") == 1, F.col("l_ends")),
+                                F.when(F.col("is_login") == 1, F.col("l_pos")))
+                       .alias("last_login_ends")))
+    before = (Window.partitionBy("username").orderBy("b")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    zero = F.lit(0).cast("long")
+    offsets = (per_bucket
+               .withColumn("pos0", F.coalesce(F.sum("n").over(before), zero))
+               .withColumn("logins0", F.coalesce(F.sum("logins").over(before), zero))
+               .withColumn("ends0", F.coalesce(F.sum("ends").over(before), zero))
+               .withColumn("_login_ends", F.when(F.col("last_login_ends").isNotNull(),
+                                                 F.col("ends0") + F.col("last_login_ends")))
+               .withColumn("carry_login_ends",
+                           F.last("_login_ends", ignorenulls=True).over(before))
+               .select("username", "b", "pos0", "logins0", "ends0", "carry_login_ends"))
+    g = tagged.join(offsets, ["username", "b"])
+    ends_through = F.col("ends0") + F.col("l_ends")
+    at_login = F.coalesce(F.col("ends0") + F.col("l_login_ends"), F.col("carry_login_ends"))
+    visit_no = F.col("logins0") + F.col("l_logins")
+    member = (visit_no > 0) & (ends_through - F.col("is_end") == at_login)
+    return g.where(member).select("username", "id", "source", "ts", "event_type", "subject",
+                                  visit_no.alias("visit_no"),
+                                  (F.col("pos0") + F.col("l_pos")).alias("pos"))
+
+
+def visits(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """One row per visit with its company, timing, actions and funnel marks.
 
     ``events`` is the raw clickstream. The visit's company is the login's
     subject, else the subject of the user's earliest ``UserAdded`` event;
     visits with no company are dropped.
     """
-    flat = user_events(events)
+    flat = user_events(events, bucket_seconds)
     ev = visit_events(flat)
     et = F.col("event_type")
     per_visit = (ev.groupBy("username", "visit_no")

@@ -209,3 +209,20 @@ def test_scoring_calls(spark, tmp_path):
                 for r in sc.apply_churn_verdicts(spark, d).collect()}
     assert verdicts == {"t_a": (True, "scored"), "t_b": (True, "not_scored"),
                         "t_c": (False, "not_scored")}
+
+
+def test_visits_do_not_depend_on_bucket_width(spark, tmp_path):
+    from tenantpulse.operators import visits as V
+    seq = ["LakeAccess", "UserLogin", "LakeAccess", "JobSubmitted", "UserLogoff", "JobSubmitted",
+           "UserLogin", "JobSubmitted", "LakeAccess", "UserLogin", "LakeAccess",
+           "SessionTimeout", "UserLogin", "JobCancelled"]
+    events = [event(i, t, "u1@x", minute=7 * i) for i, t in enumerate(seq)]
+    events += [event(100 + i, t, "u2@x", subject="t_b", minute=3 * i)
+               for i, t in enumerate(reversed(seq))]
+    d = write_tables(spark, str(tmp_path), activity_events=events)
+    raw = spark.read.parquet(f"{d}/activity_events.parquet")
+    cols = ["company_id", "username", "visit_no", "actions", "lake", "lake_job", "ended_by"]
+    results = [sorted(tuple(r) for r in V.visits(raw, w).select(*cols).collect())
+               for w in (60, 600, 3600, 86_400)]
+    assert all(r == results[-1] for r in results)
+    assert len(results[-1]) == 8
