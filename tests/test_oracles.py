@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against an equivalent SQL statement, run by DuckDB over the same tables."""
 
 import pytest
 
