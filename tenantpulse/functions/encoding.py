@@ -22,8 +22,8 @@ def decimal_text(value: Column) -> Column:
 
 def csv_field(text: Column) -> Column:
     """A text value as a CSV field: quoted, with inner quotes doubled, when it
-    holds a comma, a double quote or a line break; empty when null."""
-    needs_quotes = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
+    holds a comma or a double quote; empty when null."""
+    needs_quotes = text.contains(",") | text.contains('"')
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
 
