@@ -8,17 +8,19 @@ Applying a sequence of requests is a two-state machine per company (present
 or absent), and its state before any request is fully determined by the last
 ``POST`` or ``DELETE`` before it: after a ``POST`` the company is present
 (either it was just registered, or it already was), after a ``DELETE`` it is
-absent. So instead of a sequential loop, one window over
-``partitionBy(company_id).orderBy(requested_at, change_id)`` decides every
-request's fate, and a partial aggregation picks each company's final row.
-Companies never interact, so the work spreads across tasks by company.
+absent. So instead of a sequential loop, carrying the last ``POST`` or
+``DELETE`` forward along each company's requests (split by company and day,
+see ``operators.carry``) decides every request's fate, and a partial
+aggregation picks each company's final row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantpulse.operators.carry import DAY_SECONDS, last_before
+
 VALUE_COLUMNS = ["industry", "revenue", "employees", "job30", "job90", "monthly_fee",
                  "total_fee", "risk_of_churn"]
 TENANT_COLUMNS = ["company_id", *VALUE_COLUMNS]
@@ -48,20 +50,25 @@ def _order() -> list[Column]:
     return [F.col("requested_at"), F.col("change_id")]
 
 
-def apply_changes(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new tenant table with ``updated_at``, rejected requests with reason)."""
+def apply_changes(tenants: DataFrame, changes: DataFrame,
+                  bucket_seconds: int = DAY_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """(new tenant table with ``updated_at``, rejected requests with reason).
+
+    The last ``POST`` or ``DELETE`` before each request is carried forward per
+    company and day bucket (see ``operators.carry``), so a company with a huge
+    share of the requests is still spread over many tasks."""
     reqs = distinct_changes(changes)
     valid = F.col("company_id").isNotNull() & F.col("method").isin(*METHODS)
     invalid = reqs.where(~valid).select("change_id", "method", "company_id", "requested_at",
                                         F.lit("invalid").alias("reason"))
     present0 = tenants.select("company_id", F.lit(True).alias("_present0"))
     ordered = reqs.where(valid).join(present0, "company_id", "left")
-    w = (Window.partitionBy("company_id").orderBy(*_order())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    last_switch = F.last(F.when(F.col("method") != "PUT", F.col("method")),
-                         ignorenulls=True).over(w)
-    present_before = F.coalesce(last_switch == "POST", F.col("_present0"), F.lit(False))
-    decided = ordered.withColumn("_present", present_before)
+    switches = last_before(ordered, "company_id", "requested_at", ["requested_at", "change_id"],
+                           F.when(F.col("method") != "PUT", F.col("method")), "_last_switch",
+                           bucket_seconds)
+    present_before = F.coalesce(F.col("_last_switch") == "POST", F.col("_present0"),
+                                F.lit(False))
+    decided = switches.withColumn("_present", present_before).drop("_last_switch")
     accepted = F.when(F.col("method") == "POST", ~F.col("_present")).otherwise(F.col("_present"))
     decided = decided.withColumn("accepted", accepted)
     rejected = (decided.where(~F.col("accepted"))
@@ -92,13 +99,18 @@ def apply_changes(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
 
 def register(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Register new tenants from POST requests: the first request (by time,
-    then id) for an id no tenant has wins; the rest are rejected."""
+    then id) for an id no tenant has wins; the rest are rejected.
+
+    The winner per id is a ``min`` aggregation of the request order, joined
+    back to the requests, so no company's requests are sorted in one task."""
     posts = distinct_changes(changes, "POST")
     taken = tenants.select("company_id", F.lit(True).alias("_taken"))
-    w = Window.partitionBy("company_id").orderBy(*_order())
-    ranked = (posts.join(taken, "company_id", "left")
-              .withColumn("_rank", F.row_number().over(w)))
-    ok = F.col("company_id").isNotNull() & F.col("_taken").isNull() & (F.col("_rank") == 1)
+    marked = posts.join(taken, "company_id", "left")
+    order_key = F.struct(*_order())
+    firsts = (marked.where(F.col("company_id").isNotNull() & F.col("_taken").isNull())
+              .groupBy("company_id").agg(F.min(order_key).alias("_first")))
+    ranked = marked.join(firsts, "company_id", "left")
+    ok = F.coalesce(order_key == F.col("_first"), F.lit(False))
     reason = (F.when(F.col("company_id").isNull(), "invalid")
               .when(F.col("_taken").isNotNull(), "exists").otherwise("duplicate"))
     new_rows = ranked.where(ok).select("company_id", *registration_values(),

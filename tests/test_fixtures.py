@@ -226,3 +226,15 @@ def test_visits_do_not_depend_on_bucket_width(spark, tmp_path):
                for w in (60, 600, 3600, 86_400)]
     assert all(r == results[-1] for r in results)
     assert len(results[-1]) == 8
+
+
+def test_change_replay_does_not_depend_on_bucket_width(spark, sf001):
+    from tenantpulse.operators import tenant_table as TT
+    t = spark.read.parquet(f"{sf001}/tenants.parquet")
+    c = spark.read.parquet(f"{sf001}/tenant_changes.parquet")
+    results = []
+    for width in (3600, 86_400, 30 * 86_400):
+        table, rejected = TT.apply_changes(t, c, width)
+        results.append((sorted(map(tuple, table.collect())),
+                        sorted(map(tuple, rejected.collect()))))
+    assert results[0] == results[1] == results[2]
