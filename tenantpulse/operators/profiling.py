@@ -2,9 +2,10 @@
 
 Exact quantiles are computed from a value histogram rather than by sorting a
 column inside one task: each column's values are first counted per distinct
-value (a partial aggregation), then a running sum over the sorted distinct
-values gives every value's rank range. The work per task is bounded by the
-number of distinct values of a column, never by its row count.
+value (a partial aggregation). The value range is then cut into equal-width
+bins; a prefix sum over the per-bin counts (a tiny table) gives each bin's
+first rank, and only the bins that hold a wanted rank run a window over their
+own distinct values. No task ever orders a whole column.
 """
 
 from __future__ import annotations
@@ -24,8 +25,14 @@ def _value_at(rank: Column) -> Column:
     return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("value")))
 
 
+def _targets(q: float) -> tuple[Column, Column]:
+    pos = F.lit(q) * (F.col("count") - 1)
+    return F.floor(pos), F.ceil(pos)
+
+
 def numeric_profile(df: DataFrame, columns: list[str],
-                    quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
+                    quantiles: tuple[float, ...] = (0.25, 0.5, 0.75),
+                    bins: int = 1024) -> DataFrame:
     """count, mean, sample stddev, min, linear-interpolated quantiles, max."""
     vals = long_form(df, columns)
     stats = vals.groupBy("column").agg(
@@ -33,25 +40,39 @@ def numeric_profile(df: DataFrame, columns: list[str],
         F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     hist = vals.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy("column").orderBy("value")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (hist.withColumn("_end", F.sum("_n").over(w))
-              .withColumn("_start", F.col("_end") - F.col("_n"))
-              .join(stats.select("column", "count"), "column"))
+    # One row per profiled column, so broadcasting it is bounded.
+    bounds = F.broadcast(stats.select("column", "count", "min", "max"))
+    width = (F.col("max") - F.col("min")) / bins
+    which = F.when(F.col("max") == F.col("min"), F.lit(0)).otherwise(
+        F.least(F.floor((F.col("value") - F.col("min")) / width), F.lit(bins - 1))).cast("int")
+    binned = hist.join(bounds, "column").withColumn("bin", which)
+    per_bin = binned.groupBy("column", "bin", "count").agg(F.sum("_n").alias("_bn"))
+    before = (Window.partitionBy("column").orderBy("bin")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    per_bin = per_bin.withColumn("_b0", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
+    holds = F.lit(False)
+    for q in quantiles:
+        for r in _targets(q):
+            holds = holds | ((F.col("_b0") <= r) & (r < F.col("_b0") + F.col("_bn")))
+    wanted = per_bin.where(holds).select("column", "bin", "_b0")
+    local = (Window.partitionBy("column", "bin").orderBy("value")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (binned.join(wanted, ["column", "bin"])
+              .withColumn("_end", F.col("_b0") + F.sum("_n").over(local))
+              .withColumn("_start", F.col("_end") - F.col("_n")))
     aggs = []
     for i, q in enumerate(quantiles):
-        pos = F.lit(q) * (F.col("count") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs += [_value_at(lo).alias(f"_lo{i}"), _value_at(hi).alias(f"_hi{i}"),
-                 F.first(pos - lo).alias(f"_f{i}")]
+        lo, hi = _targets(q)
+        aggs += [_value_at(lo).alias(f"_lo{i}"), _value_at(hi).alias(f"_hi{i}")]
     picked = ranked.groupBy("column").agg(*aggs)
     names = {0.25: "p25", 0.5: "p50", 0.75: "p75"}
     out = stats.join(picked, "column")
     cols = [F.col("column"), F.col("count"), F.col("mean"),
             F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"), F.col("min")]
     for i, q in enumerate(quantiles):
-        lo, hi, f = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_f{i}")
-        cols.append((lo + f * (hi - lo)).alias(names.get(q, f"p{int(q * 100)}")))
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        pos = F.lit(q) * (F.col("count") - 1)
+        cols.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(names.get(q, f"p{int(q * 100)}")))
     cols.append(F.col("max"))
     return out.select(*cols)
 

@@ -238,3 +238,12 @@ def test_change_replay_does_not_depend_on_bucket_width(spark, sf001):
         results.append((sorted(map(tuple, table.collect())),
                         sorted(map(tuple, rejected.collect()))))
     assert results[0] == results[1] == results[2]
+
+
+def test_quantiles_do_not_depend_on_bin_count(spark, sf001):
+    from tenantpulse.operators import profiling as PR
+    df = spark.read.parquet(f"{sf001}/training_companies.parquet")
+    cols = ["revenue", "employees", "job30", "churn"]
+    results = [sorted(map(tuple, PR.numeric_profile(df, cols, bins=b).collect()))
+               for b in (1, 7, 1024)]
+    assert results[0] == results[1] == results[2]
