@@ -34,21 +34,23 @@ def build_session(app_name: str = "tenantpulse", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``spark.checkpoint.dir``.
 
-    When it is unset, a local-mode session (a laptop or a test) gets a fresh
-    temporary folder, which is then recorded in the session. A cluster session
+    When it is unset, a local-mode session (a laptop or a test) gets one fresh
+    temporary folder for the life of the application. A cluster session
     without the setting is an error, because a machine-local folder would not
     be visible to the other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="tenantpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="tenantpulse-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -60,3 +62,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers.
+
+    Steps that run Python on executors (``mapInPandas``) need the package
+    there too. It is zipped once per application and added with
+    ``addPyFile``, which distributes it to every executor, as ``--py-files``
+    would."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tenantpulse-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tenantpulse"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantpulse.functions.encoding import SCORER_INDUSTRIES, scorer_payload
-from tenantpulse.session import new_run_dir
+from tenantpulse.session import new_run_dir, ship_package
 from tenantpulse.sources import job_messages as JM
 from tenantpulse.sources import tables
 from tenantpulse.streaming import common as C
@@ -80,6 +80,7 @@ def call_scorer(rows: DataFrame, scorer: Scorer, max_in_flight: int = 20,
                 pdf["verdict"] = pd.array(verdicts, dtype="Int32")
                 yield pdf
 
+    ship_package(rows.sparkSession)
     schema = T.StructType([*rows.schema.fields, T.StructField("verdict", T.IntegerType())])
     return rows.mapInPandas(per_partition, schema)
 
