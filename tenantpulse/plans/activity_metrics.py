@@ -97,10 +97,14 @@ def activity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company and event type: events, active days, first and last time."""
     act = _activity(spark, data_dir).where(
         F.col("company_id").isNotNull() & F.col("event_type").isNotNull())
-    return (act.groupBy("company_id", "event_type")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_distinct(utc_date(F.col("ts"))).alias("active_days"),
-                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    # Two partial aggregations (per day, then per type) instead of a distinct
+    # count, which would plan as an Expand that copies every row.
+    per_day = (act.groupBy("company_id", "event_type", utc_date(F.col("ts")).alias("day"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"),
+                    F.max("ts").alias("hi")))
+    return (per_day.groupBy("company_id", "event_type")
+            .agg(F.sum("n").alias("events"), F.count(F.lit(1)).alias("active_days"),
+                 F.min("lo").alias("first_ts"), F.max("hi").alias("last_ts")))
 
 
 ACTIVITY_FREQUENCY_SQL = f"""WITH {ACTIVITY_CTE}

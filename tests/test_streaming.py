@@ -184,3 +184,13 @@ def test_login_funnel_stream_matches_batch(spark, sf001, tmp_path):
     assert_same(got, sf001, activity_metrics.LOGIN_LAKE_JOB_FUNNEL_SQL)
 
 
+
+
+def test_archive_bucketed_layout_holds_the_same_rows(spark, sf001, tmp_path):
+    out = str(tmp_path / "archive")
+    src = staged_stream(spark, sf001, "job_messages", tmp_path)
+    got = job_stream.archive_job_events(spark, sf001, out, source=src, company_buckets=16)
+    batch = (message_tables.decode_job_messages(spark, sf001)
+             .withColumn("day", F.to_date("ts")).select(*job_stream.ARCHIVE_COLUMNS))
+    assert rows(got.select(*job_stream.ARCHIVE_COLUMNS)) == rows(batch)
+    assert sorted(os.listdir(os.path.join(out, "events")))[-1].startswith("day=")
