@@ -3,14 +3,13 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tenantpulse.plans import activity_metrics, message_tables
 from tenantpulse.sources import job_messages as JM
 from tenantpulse.streaming import clickstream, common, external_scoring, job_stream, \
     profile_stream
-from tests.oracle import assert_same, duck, normalise
+from tests.oracle import assert_same, normalise
 
 
 def stage(data_dir, name, folder, parts=3):
