@@ -81,3 +81,40 @@ SELECT t.company_id, CASE WHEN l.company_id IS NOT NULL THEN l.verdict ELSE t.ri
 FROM tenants t LEFT JOIN latest l ON l.company_id = t.company_id
 LEFT JOIN called c ON c.company_id = t.company_id
 """
+
+
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the external scorer and the in-cluster churn model agree.
+
+    Every successful call carries the company the scorer saw; the forest
+    trained on the labelled companies scores the same features. Rows per
+    industry (``level`` 'industry', the request's industry as is) and one
+    overall row (``level`` 'all'): calls compared, agreements, the agreement
+    share, and each scorer's share of churn verdicts. Calls whose company
+    lacks a numeric feature cannot be scored locally and are left out.
+    """
+    from tenantpulse.operators import features as FE
+    from tenantpulse.operators import models as M
+
+    decoded = SC.decode(tables.scoring_calls(spark, data_dir))
+    ok = decoded.where((F.col("status_code") == 200) & F.col("_has_score")
+                       & F.col("_has_label"))
+    feats = ok.select("request_id", "industry", "predicted_label",
+                      F.col("_revenue").alias("revenue"), "employees",
+                      F.col("_job30").alias("job30"), F.col("_job90").alias("job90"),
+                      F.col("_monthly_fee").alias("monthly_charge"),
+                      F.col("_total_fee").alias("total_charge"))
+    complete = feats.where(M.has_all_features())
+    model = M.fit(FE.complete_rows(tables.training_companies(spark, data_dir)), M.forest())
+    local = M.score(model, complete.withColumnRenamed("predicted_label", "external"),
+                    ["request_id", "industry", "external"])
+    agree = (F.col("predicted_label") == F.col("external"))
+    rolled = (local.rollup("industry")
+              .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("calls"),
+                   F.count_if(agree).alias("agreements"),
+                   F.avg((F.col("external") == 1).cast("double")).alias("external_churn"),
+                   F.avg((F.col("predicted_label") == 1).cast("double")).alias("local_churn")))
+    return rolled.select(F.when(F.col("_g") == 0, "industry").otherwise("all").alias("level"),
+                         "industry", "calls", "agreements",
+                         (F.col("agreements") / F.col("calls")).alias("agreement"),
+                         "external_churn", "local_churn")

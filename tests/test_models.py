@@ -31,3 +31,17 @@ def test_batch_scores_every_tenant(spark, sf001, tmp_path):
     bad = df.where((F.col("score") < 0) | (F.col("score") > 1)
                    | ((F.col("score") >= 0.5) != (F.col("predicted_label") == 1)))
     assert bad.count() == 0
+
+
+def test_scorer_agreement_adds_up(spark, sf001):
+    from tenantpulse.plans import scoring_calls
+    rows = scoring_calls.scorer_agreement(spark, sf001).collect()
+    overall = [r for r in rows if r.level == "all"]
+    per = [r for r in rows if r.level == "industry"]
+    assert len(overall) == 1 and per
+    assert overall[0].calls == sum(r.calls for r in per)
+    assert overall[0].agreements == sum(r.agreements for r in per)
+    for r in rows:
+        assert 0 <= r.agreement <= 1 and r.agreements <= r.calls
+    ok = scoring_calls.successful_scores(spark, sf001).count()
+    assert 0 < overall[0].calls <= ok
