@@ -13,11 +13,14 @@ SCORER_INDUSTRIES = ("consulting", "retail", "service", "health", "finance", "go
 def decimal_text(value: Column) -> Column:
     """A double as plain decimal text with at least one fraction digit and no
     exponent: 300 -> '300.0', 12.5 -> '12.5', 1e7 -> '10000000.0'."""
-    plain = F.regexp_replace(value.cast("decimal(38,9)").cast("string"), "0+$", "")
+    # try_cast: NaN, infinities and values beyond decimal(38,9) give null here
+    # and fall back to the double's own text instead of failing the job.
+    plain = F.regexp_replace(value.try_cast("decimal(38,9)").cast("string"), "0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     short = value.cast("string")
     use_short = (F.abs(value) < 1e7) & (F.abs(value) >= 1e-3) | (value == 0)
-    return F.when(value.isNull(), F.lit(None)).when(use_short, short).otherwise(plain)
+    return F.when(value.isNull(), F.lit(None)).when(use_short, short) \
+        .otherwise(F.coalesce(plain, short))
 
 
 def csv_field(text: Column) -> Column:

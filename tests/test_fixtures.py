@@ -247,3 +247,12 @@ def test_quantiles_do_not_depend_on_bin_count(spark, sf001):
     results = [sorted(map(tuple, PR.numeric_profile(df, cols, bins=b).collect()))
                for b in (1, 7, 1024)]
     assert results[0] == results[1] == results[2]
+
+
+def test_decimal_text(spark):
+    from tenantpulse.functions.encoding import decimal_text
+    values = [300.0, 12.5, 0.0, -4.0, 1e7, 123456789.25, 1e-5, float("nan"), float("inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.t for r in df.select(decimal_text(F.col("v")).alias("t")).collect()]
+    assert got[:7] == ["300.0", "12.5", "0.0", "-4.0", "10000000.0", "123456789.25", "0.00001"]
+    assert got[7:9] == ["NaN", "Infinity"] and got[9] is None
