@@ -256,3 +256,11 @@ def test_decimal_text(spark):
     got = [r.t for r in df.select(decimal_text(F.col("v")).alias("t")).collect()]
     assert got[:7] == ["300.0", "12.5", "0.0", "-4.0", "10000000.0", "123456789.25", "0.00001"]
     assert got[7:9] == ["NaN", "Infinity"] and got[9] is None
+
+
+def test_out_of_range_creation_date_falls_back_to_arrival(spark, tmp_path):
+    # A payload made up for the test, with an impossible creationDate.
+    msgs = [("1", "s0", "k", T0, '{"companyID":"t_a","nbJobs":1,"creationDate":99999999999999999}')]
+    d = write_tables(spark, str(tmp_path), job_messages=msgs)
+    row = mt.decode_job_messages(spark, d).collect()[0]
+    assert row.ts == T0 and not row.late
