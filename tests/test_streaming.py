@@ -193,3 +193,53 @@ def test_archive_bucketed_layout_holds_the_same_rows(spark, sf001, tmp_path):
              .withColumn("day", F.to_date("ts")).select(*job_stream.ARCHIVE_COLUMNS))
     assert rows(got.select(*job_stream.ARCHIVE_COLUMNS)) == rows(batch)
     assert sorted(os.listdir(os.path.join(out, "events")))[-1].startswith("day=")
+
+
+def _two_phase(spark, data_dir, name, tmp_path):
+    """A source folder holding two of three parts; returns (stream, add_rest)."""
+    parts = stage(data_dir, name, str(tmp_path / f"parts-{name}"))
+    live = tmp_path / f"live-{name}"
+    live.mkdir()
+    import shutil
+    for i in (0, 1):
+        shutil.copy(os.path.join(parts, f"part-{i}.parquet"), live / f"part-{i}.parquet")
+    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
+
+    def add_rest():
+        shutil.copy(os.path.join(parts, "part-2.parquet"), live / "part-2.parquet")
+
+    return (lambda: common.folder_stream(spark, str(live), schema, max_files_per_trigger=1)), add_rest
+
+
+def test_running_counts_resume_without_double_counting(spark, sf001, tmp_path):
+    source, add_rest = _two_phase(spark, sf001, "job_messages", tmp_path)
+    out = str(tmp_path / "run")
+    job_stream.stream_running_job_counts(spark, sf001, out, source=source())
+    add_rest()
+    got = job_stream.stream_running_job_counts(spark, sf001, out, source=source())
+    ev = JM.job_events(spark.read.parquet(f"{sf001}/job_messages.parquet"))
+    t = spark.read.parquet(f"{sf001}/tenants.parquet").select("company_id")
+    want = (ev.join(t, "company_id").groupBy("company_id")
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("nb_jobs").alias("jobs")))
+    assert rows(got.select("company_id", "events", "jobs")) == rows(want)
+
+
+def test_enrich_score_resume_loses_and_repeats_nothing(spark, sf001, tmp_path):
+    source, add_rest = _two_phase(spark, sf001, "job_messages", tmp_path)
+    out = str(tmp_path / "run")
+    job_stream.stream_enrich_score_jobs(spark, sf001, out, source=source())
+    add_rest()
+    got = job_stream.stream_enrich_score_jobs(spark, sf001, out, source=source())
+    ev = message_tables.decode_job_messages(spark, sf001)
+    assert got.count() == ev.count()
+    assert rows(got.select("shard_id", "sequence_number")) == \
+        rows(ev.select("shard_id", "sequence_number"))
+
+
+def test_login_funnel_resume_matches_batch(spark, sf001, tmp_path):
+    source, add_rest = _two_phase(spark, sf001, "activity_events", tmp_path)
+    out = str(tmp_path / "run")
+    clickstream.stream_login_funnel(spark, sf001, out, source=source())
+    add_rest()
+    got = clickstream.stream_login_funnel(spark, sf001, out, source=source())
+    assert_same(got, sf001, activity_metrics.LOGIN_LAKE_JOB_FUNNEL_SQL)
