@@ -1,9 +1,10 @@
 """Scoring enriched job events with an external scorer.
 
 Each call sends the scorer's 14-value CSV payload and gets back a prediction.
-Calls run inside ``mapInPandas`` on the executors: every task holds one
-thread pool, so at most ``max_in_flight`` calls are in flight per task, each
-with a timeout. A success sets the churn flag from the reply; a failure or
+Calls run inside ``mapInPandas`` on the executors. The bound on calls in
+flight holds for the whole job: rows are spread over ``T`` tasks, each with a
+pool of ``max_in_flight // T`` threads, so at most ``max_in_flight`` calls
+run at once across the cluster, each with a timeout. A success sets the churn flag from the reply; a failure or
 timeout keeps the stored flag and is marked 'failed'. Unknown tenants are
 never sent.
 """
@@ -61,12 +62,15 @@ def rule_scorer(payload: str) -> int:
 
 
 def call_scorer(rows: DataFrame, scorer: Scorer, max_in_flight: int = 20,
-                timeout_s: float = 30.0) -> DataFrame:
+                timeout_s: float = 30.0, tasks: int | None = None) -> DataFrame:
     """Add ``verdict`` (0/1, null when the call failed) for rows with a
-    payload, calling ``scorer`` with bounded concurrency per task."""
+    payload, with at most ``max_in_flight`` calls running at once in total."""
+    spark = rows.sparkSession
+    tasks = max(1, min(max_in_flight, tasks or spark.sparkContext.defaultParallelism))
+    threads = max(1, max_in_flight // tasks)
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
                 futures = [pool.submit(scorer, p) if isinstance(p, str) else None
                            for p in pdf["payload"]]
@@ -80,9 +84,9 @@ def call_scorer(rows: DataFrame, scorer: Scorer, max_in_flight: int = 20,
                 pdf["verdict"] = pd.array(verdicts, dtype="Int32")
                 yield pdf
 
-    ship_package(rows.sparkSession)
+    ship_package(spark)
     schema = T.StructType([*rows.schema.fields, T.StructField("verdict", T.IntegerType())])
-    return rows.mapInPandas(per_partition, schema)
+    return rows.repartition(tasks).mapInPandas(per_partition, schema)
 
 
 def score_external(enriched: DataFrame, scorer: Scorer, max_in_flight: int = 20,

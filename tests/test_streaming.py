@@ -243,3 +243,29 @@ def test_login_funnel_resume_matches_batch(spark, sf001, tmp_path):
     add_rest()
     got = clickstream.stream_login_funnel(spark, sf001, out, source=source())
     assert_same(got, sf001, activity_metrics.LOGIN_LAKE_JOB_FUNNEL_SQL)
+
+
+def test_calls_in_flight_stay_within_the_bound(spark, tmp_path):
+    import time
+
+    log = str(tmp_path / "calls")
+    os.makedirs(log)
+
+    def scorer(payload):
+        # Each call leaves a start and an end mark; runs in executor processes.
+        start = time.time()
+        time.sleep(0.05)
+        with open(os.path.join(log, f"{payload}.txt"), "w") as fh:
+            fh.write(f"{start} {time.time()}")
+        return 1
+
+    df = spark.createDataFrame([(str(i),) for i in range(120)], "payload string")
+    out = external_scoring.call_scorer(df, scorer, max_in_flight=6, tasks=3).collect()
+    assert len(out) == 120 and all(r.verdict == 1 for r in out)
+    spans = [tuple(map(float, open(os.path.join(log, f)).read().split())) for f in os.listdir(log)]
+    events = sorted([(s, 1) for s, _ in spans] + [(e, -1) for _, e in spans])
+    live = peak = 0
+    for _, step in events:
+        live += step
+        peak = max(peak, live)
+    assert peak <= 6
