@@ -4,8 +4,9 @@ Events arrive late and out of order, so a visit's membership can change when
 an old event finally arrives. The job keeps each user's visits as state: every
 micro-batch archives its events (bucketed by a hash of the username), finds
 the users it touched, rebuilds only those users' visits from their full
-history, and writes a new version of the per-user visit table. The funnel is
-an aggregate of the latest version. Reading the history of touched users
+history, and writes a new version of a per-user table of funnel counts (one
+row per user and company, far smaller than one per visit). The funnel is the
+sum of the latest version. Reading the history of touched users
 prunes the archive to their buckets through dynamic partition pruning.
 """
 
@@ -22,9 +23,8 @@ from tenantpulse.streaming import common as C
 
 USER_BUCKETS = 64
 
-VISIT_SCHEMA = ("company_id string, username string, visit_no bigint, login_ts timestamp, "
-                "last_ts timestamp, actions bigint, lake boolean, lake_job boolean, "
-                "ended_by string, _micros bigint")
+USER_FUNNEL_SCHEMA = ("company_id string, username string, visits bigint, lake_visits bigint, "
+                      "lake_job_visits bigint")
 
 
 def _bucket(username) -> F.Column:
@@ -37,8 +37,8 @@ def stream_login_funnel(spark: SparkSession, data_dir: str, output_dir: str | No
     out = output_dir or new_run_dir(spark, "stream_login_funnel")
     raw = source if source is not None else C.table_stream(spark, data_dir, "activity_events")
     archive_root = os.path.join(out, "archive")
-    visits = C.BatchVersions(spark, os.path.join(out, "visits"))
-    visits.initialise(spark.createDataFrame([], VISIT_SCHEMA))
+    per_user = C.BatchVersions(spark, os.path.join(out, "user_funnel"))
+    per_user.initialise(spark.createDataFrame([], USER_FUNNEL_SCHEMA))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("user_bucket", _bucket(F.col("data.username"))).persist()
@@ -52,10 +52,15 @@ def stream_login_funnel(spark: SparkSession, data_dir: str, output_dir: str | No
                    .join(touched.withColumnRenamed("user_bucket", "_b"),
                          F.col("data.username") == F.col("username"), "left_semi")
                    .drop("user_bucket", "batch"))
-        rebuilt = V.visits(history)
-        kept = visits.before(batch_id).join(touched.select("username"), "username", "left_anti")
-        visits.write(kept.unionByName(rebuilt.select(*kept.columns)), batch_id)
+        rebuilt = (V.visits(history).groupBy("company_id", "username")
+                   .agg(F.count(F.lit(1)).alias("visits"),
+                        F.count_if(F.col("lake")).alias("lake_visits"),
+                        F.count_if(F.col("lake_job")).alias("lake_job_visits")))
+        kept = per_user.before(batch_id).join(touched.select("username"), "username", "left_anti")
+        per_user.write(kept.unionByName(rebuilt.select(*kept.columns)), batch_id)
         arrived.unpersist()
 
     C.run_batches(raw, handle, os.path.join(out, "_checkpoint"))
-    return V.funnel(visits.latest())
+    return (per_user.latest().groupBy("company_id")
+            .agg(F.sum("visits").alias("visits"), F.sum("lake_visits").alias("lake_visits"),
+                 F.sum("lake_job_visits").alias("lake_job_visits")))
