@@ -7,10 +7,11 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantpulse.sources import tables
 
-DEDUP_DELAY = "1 day"
+DEDUP_DELAY = "7 days"
 RECORD_KEY = ["shard_id", "sequence_number"]
 
 
@@ -37,10 +38,16 @@ def distinct_records(stream: DataFrame, key: list[str] | None = None,
                      delay: str = DEDUP_DELAY) -> DataFrame:
     """Drop redelivered copies of a record across micro-batches.
 
-    Copies share the arrival time, so state older than the watermark on
-    ``arrival_ts`` can be evicted without letting a copy through."""
-    return (stream.withWatermark("arrival_ts", delay)
-            .dropDuplicatesWithinWatermark(key or RECORD_KEY))
+    The watermark that bounds the de-duplication state is on the time each
+    record is processed (the micro-batch's timestamp), not on a time carried
+    by the record: processing time only moves forward, so no record is ever
+    behind the watermark and dropped as late, however out of order the
+    stream's own times are. Copies processed within ``delay`` of each other
+    are dropped; older state is evicted."""
+    return (stream.withColumn("_seen_at", F.current_timestamp())
+            .withWatermark("_seen_at", delay)
+            .dropDuplicatesWithinWatermark(key or RECORD_KEY)
+            .drop("_seen_at"))
 
 
 def run_available(writer, checkpoint: str, timeout_s: int | None = None):

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tenantpulse.plans import activity_metrics, message_tables
@@ -46,7 +47,9 @@ def test_archive_matches_batch_and_survives_restart(spark, sf001, tmp_path):
     assert rejects.count() == message_tables.reject_job_messages(spark, sf001).count()
 
 
-def test_running_counts_match_batch(spark, sf001, tmp_path):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_running_counts_match_batch(spark, request, which, tmp_path):
+    sf001 = request.getfixturevalue(which)
     src = staged_stream(spark, sf001, "job_messages", tmp_path)
     got = job_stream.stream_running_job_counts(spark, sf001, str(tmp_path / "run"), source=src)
     ev = JM.job_events(spark.read.parquet(f"{sf001}/job_messages.parquet"))
@@ -59,7 +62,11 @@ def test_running_counts_match_batch(spark, sf001, tmp_path):
     assert rows(got) == rows(want)
 
 
-def test_daily_jobs_match_batch(spark, sf001, tmp_path):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_daily_jobs_match_batch(spark, request, which, tmp_path):
+    # The odd tables are not in arrival order, so records reach the stream
+    # behind newer ones; nothing may be lost or counted twice.
+    sf001 = request.getfixturevalue(which)
     src = staged_stream(spark, sf001, "job_messages", tmp_path)
     got = job_stream.stream_daily_jobs(spark, sf001, str(tmp_path / "run"), source=src)
     ev = message_tables.decode_job_messages(spark, sf001)
