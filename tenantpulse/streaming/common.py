@@ -79,12 +79,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All micro-batch outputs under ``root`` (empty when there are none)."""
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).drop("batch")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -103,7 +103,7 @@ class BatchVersions:
         return os.path.join(self.root, f"v={version:09d}")
 
     def initialise(self, df: DataFrame) -> None:
-        if not _exists(self.spark, self.path(0)):
+        if not exists(self.spark, self.path(0)):
             df.write.mode("overwrite").parquet(self.path(0))
 
     def _versions(self) -> list[int]:

@@ -203,7 +203,9 @@ def stream_join_profile_jobs(spark: SparkSession, data_dir: str, output_dir: str
     appends its profiles to a table of versions kept across batches, then
     matches its jobs plus the jobs held from earlier batches against the
     versions of their companies. Jobs with no earlier profile are held for
-    the next batch; they are never dropped.
+    the next batch; they are never dropped. A profile that arrives after jobs
+    it should have applied to (out of order) makes the batch match those jobs
+    again; the result keeps, per job, the row of the newest batch.
     """
     out = output_dir or new_run_dir(spark, "stream_join_profile_jobs")
     jobs_raw = job_source if job_source is not None else \
@@ -225,7 +227,9 @@ def stream_join_profile_jobs(spark: SparkSession, data_dir: str, output_dir: str
                       versions_root, batch_id)
         new_jobs = JM.events_of(JM.classify(batch.where(F.col("stream") == "jobs")
                                             .drop("stream"))).select(*HELD_SCHEMA_COLS)
-        pending = held.before(batch_id).unionByName(new_jobs)
+        rows_root = os.path.join(out, "rows")
+        redo = _jobs_to_rematch(spark, rows_root, batch_id, profiles)
+        pending = held.before(batch_id).unionByName(new_jobs).unionByName(redo)
         companies = pending.select("company_id").distinct()
         versions = (C.read_batches(spark, versions_root, VERSION_SCHEMA)
                     .join(companies, "company_id", "left_semi"))
@@ -242,7 +246,40 @@ def stream_join_profile_jobs(spark: SparkSession, data_dir: str, output_dir: str
         batch.unpersist()
 
     C.run_batches(records, handle, os.path.join(out, "_checkpoint"))
-    return C.read_batches(spark, os.path.join(out, "rows"), JOINED_SCHEMA)
+    return newest_rows(spark, os.path.join(out, "rows"))
+
+
+def _written_rows(spark: SparkSession, rows_root: str) -> DataFrame | None:
+    if not C.exists(spark, rows_root):
+        return None
+    return spark.read.schema(JOINED_SCHEMA + ", batch int").parquet(rows_root)
+
+
+def _jobs_to_rematch(spark: SparkSession, rows_root: str, batch_id: int,
+                     profiles: DataFrame) -> DataFrame:
+    """Jobs matched by earlier batches that a profile of this batch may now
+    precede: same company, job time at or after the profile's time."""
+    empty = spark.createDataFrame([], HELD_SCHEMA)
+    written = _written_rows(spark, rows_root)
+    if written is None:
+        return empty
+    earliest = profiles.groupBy("company_id").agg(F.min("arrival_ts").alias("_from"))
+    earlier = written.where(F.col("batch") < batch_id)
+    return (earlier.join(earliest, "company_id")
+            .where(F.col("ts") >= F.col("_from"))
+            .select(*HELD_SCHEMA_COLS).distinct())
+
+
+def newest_rows(spark: SparkSession, rows_root: str) -> DataFrame:
+    """Per job, the row written by the newest batch that matched it."""
+    written = _written_rows(spark, rows_root)
+    if written is None:
+        return spark.createDataFrame([], JOINED_SCHEMA)
+    cols = [c.split()[0] for c in JOINED_SCHEMA.split(", ")]
+    rest = [c for c in cols if c not in ("shard_id", "sequence_number")]
+    newest = F.max_by(F.struct(*rest), F.col("batch"))
+    return (written.groupBy("shard_id", "sequence_number").agg(newest.alias("r"))
+            .select("shard_id", "sequence_number", *[F.col(f"r.{c}").alias(c) for c in rest]))
 
 
 HELD_SCHEMA_COLS = [c.split()[0] for c in HELD_SCHEMA.split(", ")]

@@ -172,7 +172,9 @@ QUALIFY row_number() OVER (PARTITION BY j.shard_id, j.sequence_number
 """
 
 
-def test_profile_job_join_matches_as_of_sql(spark, sf001, tmp_path):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profile_job_join_matches_as_of_sql(spark, request, which, tmp_path):
+    sf001 = request.getfixturevalue(which)
     jobs = staged_stream(spark, sf001, "job_messages", tmp_path)
     profiles = staged_stream(spark, sf001, "company_messages", tmp_path)
     got = profile_stream.stream_join_profile_jobs(spark, sf001, str(tmp_path / "run"),
