@@ -35,7 +35,8 @@ def id_remainder(column: str, parts: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts
 
 
-def keep_ids(rows: DataFrame, ids: DataFrame, column: str, small: int = 1_000_000) -> DataFrame:
+def keep_ids(rows: DataFrame, ids: DataFrame, column: str | list[str],
+             small: int = 1_000_000) -> DataFrame:
     """The rows whose ``column`` is among the distinct ``ids`` (same column).
 
     Up to ``small`` counted ids (8 MB) are sent to every executor, so the rows

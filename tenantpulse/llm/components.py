@@ -22,6 +22,8 @@ def connected_components(spark: SparkSession, links: DataFrame, folder: str) ->
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"),
                                          F.least("a", "b").alias("v")).distinct()
     edges = materialize(spark, edges, os.path.join(folder, "links-0"))
+    if edges.isEmpty():
+        return edges.toDF("node", "component")
     seen = None
     step = 0
     while True:

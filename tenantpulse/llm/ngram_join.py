@@ -181,42 +181,49 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame,
         spark, linkable.groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("head").alias("head")),
         os.path.join(folder, "sets"))
-    groups = (linkable.select("set_id", "n", "head", "prefix")
-              .withColumn("first", F.min("set_id").over(_window("n", "head")))
-              .where("set_id = first").dropDuplicates(["set_id"])
-              .select(F.col("set_id").alias("group_id"), "n", "prefix"))
     members = (sets.withColumn("group_id", F.min("set_id").over(_window("n", "head")))
-               .select("set_id", "group_id", "n"))
+               .select("set_id", "group_id", "doc_id", "n"))
     members = materialize(spark, members, os.path.join(folder, "members"))
+    first_members = members.where("set_id = group_id").select("doc_id", "set_id")
+    groups = keep_ids(linkable, first_members, ["doc_id", "set_id"])
 
     # Groups that share a prefix shingle; sizes within one class differ by less than 4/3.
-    postings = (groups.select("group_id", "n", F.explode("prefix").alias("shingle"))
+    postings = (groups.select(F.col("set_id").alias("group_id"), "n", F.explode("prefix").alias("shingle"))
                 .withColumn("others", F.count("*").over(_window("shingle")))
                 .where("others > 1")
-                .withColumn("size_class", F.floor(F.log("n") / F.log(F.lit(100 / min_percent))))
-                .withColumn("leader", F.min("group_id").over(_window("shingle", "size_class"))))
-    postings = materialize(spark, postings.select("shingle", "group_id", "n", "leader"),
-                           os.path.join(folder, "postings"))
-
-    likely = (postings.where("leader <> group_id").groupBy("group_id", "leader").count()
-              .groupBy("group_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-              .select(F.col("group_id").alias("a"), F.col("leader").alias("b"))
+                .select("shingle", "group_id", "n", "others"))
+    postings = materialize(spark, postings, os.path.join(folder, "postings"))
+
+    # The leader is the group that shares most: the text that the others were copied from.
+    shares = postings.groupBy("group_id").agg((F.sum("others") / F.first("n")).alias("share"))
+    led = (postings.join(shares, "group_id")
+           .withColumn("size_class", F.floor(F.log("n") / F.log(F.lit(100 / min_percent))))
+           .withColumn("leader", F.max(F.struct("share", "group_id", "n"))
+                       .over(_window("shingle", "size_class"))))
+    led = (led.where("leader.group_id <> group_id")
+           .groupBy(F.col("group_id").alias("ga"), F.col("leader.group_id").alias("gb"))
+           .agg(F.count("*").alias("shared"), F.first("n").alias("na"),
+                F.first("leader.n").alias("nb")))
+    likely = (led.where(_enough_shared(min_percent)).groupBy("ga")
+              .agg(F.max_by("gb", F.struct("shared", "gb"))).toDF("a", "b")
               .union(members.where("set_id <> group_id").select("set_id", "group_id")))
     owners = sets.select("doc_id", "set_id")
     first = _verify(spark, docs, owners, likely, min_percent, os.path.join(folder, "first"))
     reached = connected_components(spark, first, os.path.join(folder, "reached"))
 
     named = materialize(spark, members.join(reached, members["set_id"] == reached["node"], "left")
-                        .select("set_id", "group_id", "n",
+                        .select("set_id", "group_id", "doc_id",
                                 F.coalesce("component", "set_id").alias("part")),
                         os.path.join(folder, "named"))
     pairs = _open_pairs(postings, named, min_percent)
     second = _verify(spark, docs, owners, pairs, min_percent, os.path.join(folder, "second"))
-    component = connected_components(spark, first.union(second), os.path.join(folder, "component"))
+    parts = named.select("set_id", "part")
+    joined = (second.join(parts.toDF("a", "pa"), "a").join(parts.toDF("b", "pb"), "b")
+              .select(F.col("pa").alias("a"), F.col("pb").alias("b")))
+    component = connected_components(spark, joined, os.path.join(folder, "component"))
 
-    labelled = (sets.select("set_id", "doc_id")
-                .join(component, F.col("set_id") == F.col("node"), "left")
-                .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("part")))
+    labelled = (named.join(component, F.col("part") == F.col("node"), "left")
+                .select("set_id", "doc_id", F.coalesce("component", "part").alias("part")))
     smallest = labelled.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     names = labelled.join(smallest, "part").select("set_id", "component_id")
     alone = described.where("n = 0 or doc_id is null").select("doc_id", F.col("n").alias("n_shingles"),
@@ -231,13 +238,20 @@ def _window(*columns: str):
     return Window.partitionBy(*columns)
 
 
+def _enough_shared(percent: int) -> str:
+    """Whether two groups of ``na`` and ``nb`` shingles that share ``shared``
+    prefix shingles can be similar enough: beyond those, they can share at most
+    what lies behind the prefix that ends first."""
+    behind = f"greatest(ceil(na * {percent} / 100), ceil(nb * {percent} / 100)) - 1"
+    return f"(100 + {percent}) * (shared + {behind}) >= {percent} * (na + nb)"
+
+
 def _open_pairs(postings: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that may be linked and are not yet in one component.
 
-    A shingle matters only if its groups are in several components. For a pair
-    of groups that shares ``m`` prefix shingles, at most ``m`` plus what lies
-    behind the shorter reach of the prefixes can be common, so pairs with too
-    few shared prefix shingles are dropped before their members are expanded.
+    A shingle matters only if its groups are in several components. Pairs of
+    groups with too few shared prefix shingles are dropped before their members
+    are expanded.
     """
     parts = named.groupBy("group_id").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     mixed = (postings.join(parts, "group_id")
@@ -252,8 +266,7 @@ def _open_pairs(postings: DataFrame, named: DataFrame, percent: int) -> DataFram
     counted = (matches.groupBy(F.col("l.group_id").alias("ga"), F.col("r.group_id").alias("gb"))
                .agg(F.count("*").alias("shared"), F.first("l.n").alias("na"),
                     F.first("r.n").alias("nb")))
-    behind = f"greatest(ceil(na * {percent} / 100), ceil(nb * {percent} / 100)) - 1"
-    likely = counted.where(f"(100 + {percent}) * (shared + {behind}) >= {percent} * (na + nb)")
+    likely = counted.where(_enough_shared(percent))
     members = named.select("set_id", "group_id", "part")
     across = (likely.join(members.toDF("a", "ga", "pa"), "ga")
               .join(members.toDF("b", "gb", "pb"), "gb").where("pa <> pb").select("a", "b"))
