@@ -35,13 +35,13 @@ def id_remainder(column: str, parts: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts
 
 
-def keep_ids(rows: DataFrame, ids: DataFrame, column: str | list[str],
-             small: int = 1_000_000) -> DataFrame:
-    """The rows whose ``column`` is among the distinct ``ids`` (same column).
-
-    Up to ``small`` counted ids (8 MB) are sent to every executor, so the rows
-    are filtered where they are read; more are joined by a shuffle.
-    """
-    if ids.count() <= small:
-        ids = F.broadcast(ids)
-    return rows.join(ids, column, "left_semi")
+def small_side(rows: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Mark one side of a join for broadcast if it has at most ``limit`` rows of
+    a few numbers each (about 16 MB); larger ones are joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
+def keep_ids(rows: DataFrame, ids: DataFrame, column: str | list[str]) -> DataFrame:
+    """The rows whose ``column`` is among the distinct ``ids`` (same column); up
+    to a million ids are sent to where the rows are read."""
+    return rows.join(small_side(ids), column, "left_semi")
