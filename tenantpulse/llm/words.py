@@ -21,7 +21,8 @@ SHINGLE_WORDS = 5
 _RANDOM = np.random.default_rng(20260101)
 _PLACES = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACES = b"\t\n\x0b\x0c\r "
-_LETTER = bytes(byte not in _SPACES for byte in range(256))
+NOT_SPACE = bytes(byte not in _SPACES for byte in range(256))
+LETTERS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _LOWER = bytes(range(256)).lower()
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _BLOCKS = 8
@@ -53,12 +54,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def _letters(part: np.ndarray) -> np.ndarray:
+def _letters(part: np.ndarray, alphabet: bytes) -> np.ndarray:
     """Which bytes belong to words."""
-    return np.frombuffer(part.tobytes().translate(_LETTER), dtype=bool)
+    return np.frombuffer(part.tobytes().translate(alphabet), dtype=bool)
 
 
-def _cut(raw: np.ndarray, low: int, bounds: np.ndarray) -> int:
+def _cut(raw: np.ndarray, low: int, bounds: np.ndarray, alphabet: bytes) -> int:
     """Where a window that begins at ``low`` may end without splitting a word."""
     high = min(low + WINDOW, len(raw))
     while high < len(raw):
@@ -66,24 +67,26 @@ def _cut(raw: np.ndarray, low: int, bounds: np.ndarray) -> int:
         if inside > low:
             return int(inside)
         begin = max(low, high - WINDOW)
-        spaces = np.flatnonzero(~_letters(raw[begin:high]))
+        spaces = np.flatnonzero(~_letters(raw[begin:high], alphabet))
         if len(spaces):
             return int(begin + spaces[-1] + 1)
         high = min(high + WINDOW, len(raw))
     return high
 
 
-def word_spans(raw: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-    """Windows of the bytes with the words in them: ``(low, bytes, starts, ends)``."""
+def word_spans(raw: np.ndarray, bounds: np.ndarray,
+               alphabet: bytes = NOT_SPACE) -> Iterator[tuple]:
+    """Windows of the bytes with the words in them: ``(low, bytes, starts, ends)``.
+    ``alphabet`` says for each byte whether it belongs to words."""
     low = 0
     while low < len(raw):
-        high = _cut(raw, low, bounds)
+        high = _cut(raw, low, bounds, alphabet)
         part = raw[low:high]
         inner = bounds[np.searchsorted(bounds, low):np.searchsorted(bounds, high, side="right")]
         edge = np.zeros(len(part) + 1, dtype=bool)
         edge[inner - low] = True
         edge[0] = edge[-1] = True
-        letter = _letters(part)
+        letter = _letters(part, alphabet)
         starts = letter.copy()
         starts[1:] &= ~letter[:-1] | edge[1:-1]
         ends = letter.copy()
