@@ -51,10 +51,10 @@ def industry_indexer() -> StringIndexer:
 
 
 def feature_stages() -> list:
-    """Indexer, one-hot encoder (one flag per vocabulary entry; the extra
-    invalid slot is dropped so unseen values are all zero) and assembler."""
+    """Indexer, one-hot encoder (one flag per vocabulary entry; the indexer's
+    extra slot for null and unseen values is the last one, which is dropped) and assembler."""
     encoder = OneHotEncoder(inputCols=["industry_index"], outputCols=["industry_flags"],
-                            dropLast=True, handleInvalid="keep")
+                            dropLast=True)
     assembler = VectorAssembler(inputCols=[*[f"{c}_d" for c in NUMERIC_FEATURES],
                                            "industry_flags"],
                                 outputCol="features", handleInvalid="error")

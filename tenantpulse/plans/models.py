@@ -41,7 +41,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, classifier, seed: int
                        model_dir: str) -> tuple[PipelineModel, DataFrame]:
     train, holdout = _split(spark, data_dir, seed)
     model = M.fit(train, classifier)
-    save(model, model_dir)
+    model = PipelineModel.load(save(model, model_dir))
     scored = M.score(model, holdout, ["company", "churn"])
     return model, _summary(train, scored)
 
@@ -76,8 +76,8 @@ def model_round_trip(spark: SparkSession, data_dir: str, seed: int = 10,
     train, holdout = _split(spark, data_dir, seed)
     model = M.fit(train, M.forest())
     path = save(model, os.path.join(out, "model"))
-    reloaded = PipelineModel.load(path)
     other = spark.newSession()
+    reloaded = PipelineModel.read().session(other).load(path)
     _, other_holdout = _split(other, data_dir, seed)
     original = M.score(model, holdout, ["company"])
     again = M.score(reloaded, other_holdout, ["company"])

@@ -18,17 +18,17 @@ RECORD_KEY = ["shard_id", "sequence_number"]
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None,
                  options: dict[str, str] | None = None) -> DataFrame:
-    """A table's Parquet file(s) read as a stream (``<data_dir>/<name>.parquet``).
+    """A table read as a stream, whether ``<data_dir>/<name>.parquet`` is one file
+    or a folder of files. The pattern in the path makes the stream accept both.
 
     ``options`` go to the reader, for example ``{"latestFirst": "true"}`` to
     start from the newest files; a broker source takes its own start position
     the same way (Kafka's ``startingOffsets``)."""
     schema = tables.read_table(spark, data_dir, name).schema
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-              .options(**(options or {})))
+    reader = spark.readStream.schema(schema).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(os.path.join(data_dir, f"{name}.parque[t]"))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema,

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import json
 import os
+import queue
+import threading
+import time
 import urllib.request
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor, TimeoutError as FutureTimeout
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenantpulse.functions.encoding import SCORER_INDUSTRIES, scorer_payload
+from tenantpulse.functions.encoding import scorer_payload
 from tenantpulse.session import new_run_dir, ship_package
 from tenantpulse.sources import job_messages as JM
 from tenantpulse.sources import tables
@@ -50,15 +52,38 @@ def http_scorer(url: str, timeout_s: float = 30.0) -> Scorer:
     return call
 
 
-def rule_scorer(payload: str) -> int:
-    """An in-process stand-in for the endpoint when none is configured: it
-    evaluates the project's churn rule on the payload's values."""
-    values = payload.split(",")
-    revenue, _, job30, job90 = (int(v) for v in values[:4])
-    flags = [int(v) for v in values[6:14]]
-    industry = SCORER_INDUSTRIES[flags.index(1)]
-    exposed = industry in ("retail", "consulting", "IT") and revenue < 100_000
-    return int(exposed or job30 < 5 or job90 < 20)
+def bounded_calls(payloads: list[str | None], scorer: Scorer, at_once: int,
+                  timeout_s: float) -> list[int | None]:
+    """The scorer's labels, null where there is no payload or the call failed.
+
+    At most ``at_once`` calls wait for an answer. A call's time runs from its
+    own start, so one that hangs fails alone and frees its place.
+    """
+    verdicts: list[int | None] = [None] * len(payloads)
+    waiting = [i for i, payload in enumerate(payloads) if isinstance(payload, str)][::-1]
+    started: dict[int, float] = {}
+    answers: queue.SimpleQueue = queue.SimpleQueue()
+
+    def call(number: int) -> None:
+        try:
+            answers.put((number, int(scorer(payloads[number]))))
+        except Exception:
+            answers.put((number, None))
+
+    while waiting or started:
+        while waiting and len(started) < at_once:
+            number = waiting.pop()
+            started[number] = time.monotonic()
+            threading.Thread(target=call, args=(number,), daemon=True).start()
+        rest = min(started.values()) + timeout_s - time.monotonic()
+        try:
+            number, verdict = answers.get(timeout=max(rest, 0.001))
+            if started.pop(number, None) is not None:
+                verdicts[number] = verdict
+        except queue.Empty:
+            late = time.monotonic() - timeout_s
+            started = {i: begun for i, begun in started.items() if begun > late}
+    return verdicts
 
 
 def call_scorer(rows: DataFrame, scorer: Scorer, max_in_flight: int = 20,
@@ -70,19 +95,9 @@ def call_scorer(rows: DataFrame, scorer: Scorer, max_in_flight: int = 20,
     threads = max(1, max_in_flight // tasks)
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            for pdf in batches:
-                futures = [pool.submit(scorer, p) if isinstance(p, str) else None
-                           for p in pdf["payload"]]
-                verdicts = []
-                for fut in futures:
-                    try:
-                        verdicts.append(None if fut is None else int(fut.result(timeout=timeout_s)))
-                    except (FutureTimeout, Exception):
-                        verdicts.append(None)
-                pdf = pdf.copy()
-                pdf["verdict"] = pd.array(verdicts, dtype="Int32")
-                yield pdf
+        for pdf in batches:
+            verdicts = bounded_calls(list(pdf["payload"]), scorer, threads, timeout_s)
+            yield pdf.assign(verdict=pd.array(verdicts, dtype="Int32"))
 
     ship_package(spark)
     schema = T.StructType([*rows.schema.fields, T.StructField("verdict", T.IntegerType())])
@@ -114,11 +129,12 @@ def stream_score_external(spark: SparkSession, data_dir: str, output_dir: str |
                           timeout_s: float = 30.0, drop_failed: bool = False) -> DataFrame:
     """Score enriched job events through an external scorer, in any order.
 
-    ``scorer`` (or an HTTP ``endpoint``) does the scoring; without either, the
-    in-process rule scorer stands in for the endpoint.
+    ``scorer`` or an HTTP ``endpoint`` does the scoring; one of them is needed.
     """
+    if not (scorer or endpoint):
+        raise ValueError("name a scorer or the endpoint of one")
     out = output_dir or new_run_dir(spark, "stream_score_external")
-    chosen = scorer or (http_scorer(endpoint, timeout_s) if endpoint else rule_scorer)
+    chosen = scorer or http_scorer(endpoint, timeout_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = JM.job_events(batch)

@@ -1,5 +1,7 @@
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from tenantpulse.operators import features
 from tenantpulse.plans import models
 
 
@@ -45,3 +47,12 @@ def test_scorer_agreement_adds_up(spark, sf001):
         assert 0 <= r.agreement <= 1 and r.agreements <= r.calls
     ok = scoring_calls.successful_scores(spark, sf001).count()
     assert 0 < overall[0].calls <= ok
+
+
+def test_unknown_industries_set_no_flag(spark):
+    rows = [(name, *[1.0] * 6) for name in ("IT", "retail", None)]
+    schema = "industry string, " + ", ".join(f"{c}_d double" for c in features.NUMERIC_FEATURES)
+    stages = Pipeline(stages=features.feature_stages()).fit(spark.createDataFrame(rows, schema))
+    probe = spark.createDataFrame([*rows, ("unseen", *[1.0] * 6)], schema)
+    flags = {r.industry: r.industry_flags.toArray().tolist() for r in stages.transform(probe).collect()}
+    assert flags == {"IT": [1, 0], "retail": [0, 1], None: [0, 0], "unseen": [0, 0]}

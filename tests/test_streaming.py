@@ -1,5 +1,6 @@
 """Streaming jobs against their batch equivalents, over several micro-batches."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from tenantpulse.sources import job_messages as JM
 from tenantpulse.streaming import clickstream, common, external_scoring, job_stream, \
     profile_stream
 from tests.oracle import assert_same, normalise
+from tests.tables import write_tables
 
 
 def stage(data_dir, name, folder, parts=3):
@@ -103,7 +105,9 @@ def test_external_scoring_bounds_and_failures(spark, sf001, tmp_path):
     assert statuses <= {"failed", "unknown_tenant"}
     ev = message_tables.decode_job_messages(spark, sf001)
     assert got.count() == ev.count()
-    ok = external_scoring.stream_score_external(spark, sf001, str(tmp_path / "ok"), source=src)
+    ok = external_scoring.stream_score_external(spark, sf001, str(tmp_path / "ok"), source=src,
+                                                scorer=lambda payload: 1)
+    assert ok.where("score_status = 'scored' and not risk_of_churn").count() == 0
     assert ok.where(F.col("score_status") == "scored").count() > 0
 
 
@@ -278,3 +282,45 @@ def test_calls_in_flight_stay_within_the_bound(spark, tmp_path):
         live += step
         peak = max(peak, live)
     assert peak <= 6
+
+
+def test_hung_call_fails_alone():
+    import threading
+
+    def scorer(payload):
+        # "hang" never answers in time; made up for the test.
+        if payload == "hang":
+            threading.Event().wait(5)
+        return 1
+
+    payloads = ["hang", "a", None, "b", "c"]
+    assert external_scoring.bounded_calls(payloads, scorer, 1, 0.3) == [None, 1, None, 1, 1]
+
+
+def test_external_scoring_needs_a_scorer(spark, sf001, tmp_path):
+    with pytest.raises(ValueError):
+        external_scoring.stream_score_external(spark, sf001, str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["job_messages", "company_messages", "activity_events"])
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf001, tmp_path, name):
+    stage(sf001, name, str(tmp_path / f"{name}.parquet"))
+    for folder, label in ((sf001, "file"), (str(tmp_path), "folder")):
+        common.run_available(common.table_stream(spark, folder, name).writeStream.format("parquet")
+                             .option("path", str(tmp_path / f"out-{label}")),
+                             str(tmp_path / f"check-{label}"))
+    one, many = (spark.read.parquet(str(tmp_path / f"out-{label}")).count()
+                 for label in ("file", "folder"))
+    assert one == many == spark.read.parquet(f"{sf001}/{name}.parquet").count()
+
+
+def test_archive_keeps_company_ids_as_received(spark, tmp_path):
+    ids = ["007", "", " t_a", "a/b=c"]
+    made = [(str(n), "s", "k", None, f'{{"companyID":"{name}","userID":"u","nbJobs":1}}')
+            for n, name in enumerate(ids)]
+    folder = write_tables(spark, str(tmp_path / "data"), job_messages=[
+        (*row[:3], datetime.datetime(2026, 3, 1, 12), row[4]) for row in made])
+    batch = {r.company_id for r in message_tables.decode_job_messages(spark, folder).collect()}
+    kept = job_stream.archive_job_events(spark, folder, str(tmp_path / "out"))
+    assert dict(kept.dtypes)["company_id"] == "string"
+    assert {r.company_id for r in kept.collect()} == batch >= {"007", " t_a"}
