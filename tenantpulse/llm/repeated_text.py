@@ -117,11 +117,20 @@ def _pieces(bits: np.ndarray):
 def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of each bucket and report repeated strings as byte
     ranges. Rows come by anchor, then by place in the corpus. A block ends with
-    a bucket; a bucket larger than a block leaves its new pieces to the next."""
+    a bucket; a bucket larger than a block leaves its new pieces to the next.
+    A piece that the bucket has had before repeats as a whole and is not sorted."""
     held: list[dict] = []
+    anchor, known = None, set()
     size = kept = 0
     for batch in batches:
+        copies = []
         for row in batch.to_pylist():
+            if row["anchor"] != anchor:
+                anchor, known = row["anchor"], set()
+            if row["part"] in known:
+                copies.append((row["text_id"], row["start"], row["start"] + len(row["part"])))
+                continue
+            known.add(row["part"])
             if size >= BLOCK_BYTES:
                 whole = row["anchor"] != held[-1]["anchor"]
                 ranges, new = _sort_block(held, kept)
@@ -130,6 +139,8 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size, kept = 0, len(held)
             held.append(row)
             size += len(row["part"])
+        yield pa.record_batch([pa.array([copy[at] for copy in copies], pa.int64()) for at in range(3)],
+                              names=["text_id", "low", "high"])
     if held:
         yield _sort_block(held, kept)[0]
 
