@@ -58,7 +58,7 @@ def _luhn(digits: str) -> bool:
 def _valid(kind: str, match: str) -> bool:
     digits = re.sub(r"[^0-9]", "", match)
     if kind == "ip":
-        return all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match.split("."))
+        return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match.split("."))
     if kind == "card":
         return 14 <= len(digits) <= 19 and _luhn(digits)
     return kind == "email" or 10 <= len(digits) <= 15
