@@ -12,7 +12,7 @@ only one row a prefix shingle and group is joined:
    prefix shingles that several groups share;
 4. verify each set against the most likely leader among its neighbours;
 5. pair the groups that are not yet connected, filter the pairs by size and by
-   the number of prefix shingles they share, expand them into their members
+   the places of the prefix shingles they share, expand them into their members
    and verify those;
 6. connected components over all links.
 
@@ -188,10 +188,10 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame,
     groups = keep_ids(linkable, first_members, ["doc_id", "set_id"])
 
     # Groups that share a prefix shingle; sizes within one class differ by less than 4/3.
-    postings = (groups.select(F.col("set_id").alias("group_id"), "n", F.explode("prefix").alias("shingle"))
+    postings = (groups.select(F.col("set_id").alias("group_id"), "n", F.posexplode("prefix").alias("place", "shingle"))
                 .withColumn("others", F.count("*").over(_window("shingle")))
                 .where("others > 1")
-                .select("shingle", "group_id", "n", "others"))
+                .select("shingle", "group_id", "n", "place", "others"))
     postings = materialize(spark, postings, os.path.join(folder, "postings"))
 
     # The leader is the group that shares most: the text that the others were copied from.
@@ -249,24 +249,29 @@ def _enough_shared(percent: int) -> str:
 def _open_pairs(postings: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that may be linked and are not yet in one component.
 
-    A shingle matters only if its groups are in several components. Pairs of
-    groups with too few shared prefix shingles are dropped before their members
-    are expanded.
+    A shingle matters only if its groups are in several components. Sets of
+    ``na`` and ``nb`` shingles that are similar enough share ``needed`` of them,
+    and so one with at least ``needed`` shingles from its place on in both sets.
+    Other matches are left out of the join, so far-off copies of a widespread
+    text, whose own shingles come first, do not meet all other copies. Pairs of
+    groups are dropped before their members are expanded if too little follows
+    their last match.
     """
     parts = named.groupBy("group_id").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     mixed = (postings.join(parts, "group_id")
              .withColumn("least", F.min("low").over(_window("shingle")))
              .withColumn("most", F.max("high").over(_window("shingle")))
-             .where("least < most").select("shingle", "group_id", "n", "low", "high"))
-    left, right = mixed.alias("l"), mixed.alias("r")
-    matches = left.join(right, F.expr(
-        f"l.shingle = r.shingle and l.group_id < r.group_id and "
-        f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n) and "
+             .where("least < most").select("shingle", "group_id", "n", "place", "low", "high"))
+    smaller = mixed.where(f"{100 + percent} * (n - place) >= {2 * percent} * n")
+    matches = smaller.alias("l").join(mixed.alias("r"), F.expr(
+        f"l.shingle = r.shingle and (l.n < r.n or l.n = r.n and l.group_id < r.group_id) and "
+        f"{100 + percent} * least(l.n - l.place, r.n - r.place) >= {percent} * (l.n + r.n) and "
         f"not (l.low = l.high and r.low = r.high and l.low = r.low)"))
     counted = (matches.groupBy(F.col("l.group_id").alias("ga"), F.col("r.group_id").alias("gb"))
-               .agg(F.count("*").alias("shared"), F.first("l.n").alias("na"),
-                    F.first("r.n").alias("nb")))
-    likely = counted.where(_enough_shared(percent))
+               .agg(F.count("*").alias("shared"),
+                    F.min(F.least(F.expr("l.n - l.place"), F.expr("r.n - r.place"))).alias("left"),
+                    F.first(F.expr("l.n + r.n")).alias("both")))
+    likely = counted.where(f"{100 + percent} * (shared + left - 1) >= {percent} * both")
     members = named.select("set_id", "group_id", "part")
     across = (likely.join(members.toDF("a", "ga", "pa"), "ga")
               .join(members.toDF("b", "gb", "pb"), "gb").where("pa <> pb").select("a", "b"))
