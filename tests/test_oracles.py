@@ -2,6 +2,7 @@
 
 import pytest
 
+from tenantpulse.plans import history_metrics as hm
 from tenantpulse.plans import job_log_metrics as jl
 from tenantpulse.plans import tenant_metrics as tm
 from tests.oracle import assert_same
@@ -26,6 +27,8 @@ CASES = [
     (jl.jobs_last_30_90_days, jl.JOBS_LAST_30_90_DAYS_SQL),
     (jl.counter_drift_report, jl.COUNTER_DRIFT_REPORT_SQL),
     (jl.lookup_tenants, jl.LOOKUP_TENANTS_SQL),
+    (hm.fee_change_history, hm.FEE_CHANGE_HISTORY_SQL),
+    (hm.tenant_retention_cohorts, hm.TENANT_RETENTION_COHORTS_SQL),
 ]
 
 
