@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantpulse.llm.common import id_remainder, slices
+from tenantpulse.llm.common import id_remainder, slices, small_side
 from tenantpulse.llm.words import LETTERS, distinct, hash_spans, text_bytes, word_spans
 from tenantpulse.session import ship_package
 from tenantpulse.sources.tables import read_table
@@ -158,20 +158,22 @@ def _logistic(rows: np.ndarray, target: np.ndarray, steps: int = 400) -> tuple[n
     return weights[:-1], float(weights[-1])
 
 
-def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, float]:
+def train(docs: DataFrame, labels: DataFrame,
+          documents: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, float]:
     """Slots, weights and bias of the classifier.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic``. At most about
-    ``documents`` rows are used, a third of them toxic where there are enough,
-    drawn by a hash of ``doc_id``.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``toxic``. At most about ``documents`` labels are used, a third of them toxic
+    where there are enough, drawn by a hash of ``doc_id`` before any text is read.
     """
-    counts = {row[0]: row[1] for row in labelled.groupBy("toxic").count().collect()}
+    counts = {row[0]: row[1] for row in labels.groupBy("toxic").count().collect()}
     if not counts.get(1) or not counts.get(0):
         return np.zeros(0, np.int64), np.zeros(0, np.float32), -5.0
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 20)) / (1 << 20)
     limit = F.when(F.col("toxic") == 1, documents / 3 / counts[1]).otherwise(
         documents * 2 / 3 / counts[0])
-    sample = (labelled.where(drawn < limit).select("toxic", "text").mapInArrow(
+    sample = (docs.select("doc_id", "text").join(small_side(labels.where(drawn < limit)), "doc_id")
+              .select("toxic", "text").mapInArrow(
         _training_rows, "toxic int, slots array<int>, patterns array<boolean>")
         .toArrow().combine_chunks())
     toxic = sample.column("toxic").to_numpy() == 1
@@ -221,10 +223,9 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
     """
     ship_package(spark)
     held_out = F.coalesce(id_remainder("doc_id", 3) == 1, F.lit(False))
-    known = (docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & ~held_out)
-             .join(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")),
-                   "doc_id"))
-    model = train(known)
+    known = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out).select(
+        "doc_id", F.col("toxic").cast("int"))
+    model = train(docs, known)
     return docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
         _score(*model), "doc_id long, held_out boolean, score double, predicted int")
 
