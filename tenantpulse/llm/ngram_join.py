@@ -18,12 +18,15 @@ only one row a prefix shingle and group is joined:
 
 Step 4 only saves work: pairs that it has connected need no second check, which
 keeps a group of thousands of near copies from being compared pair by pair.
+Steps 4 and 5 first compare outlines, which count a set's hashes in equal ranges:
+the smaller counts add up to at least what two sets share. Only sets of pairs that
+this bound leaves are shuffled whole.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +89,7 @@ def _describe(spread: np.ndarray, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sizes, sets, heads, prefixes = [], [], [], []
+            sizes, sets, heads, prefixes, outlines = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 size = len(shingles)
                 rank = spread[(shingles >> np.uint64(64 - SPREAD_BITS)).astype(np.int64)]
@@ -96,12 +99,14 @@ def _describe(spread: np.ndarray, percent: int):
                 sets.append(_fingerprint(shingles))
                 heads.append(_fingerprint(prefix))
                 prefixes.append(prefix.view(np.int64))
+                outlines.append(_outline(shingles))
             bounds = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "n": pa.array(sizes, pa.int64()),
                 "set_id": pa.array(sets, pa.int64()),
                 "head": pa.array(heads, pa.int64()),
+                "outline": pa.array(outlines, pa.binary()),
                 "prefix": pa.ListArray.from_arrays(
                     pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))})
 
@@ -113,6 +118,14 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """How many hashes lie in each of 64 or more equal ranges. They grow in number
+    with the set, so that fewer than eight hashes are expected in one."""
+    bits = max(len(shingles).bit_length() - 3, 6)
+    ranges = (shingles >> np.uint64(64 - bits)).astype(np.int64)
+    return np.bincount(ranges, minlength=1 << bits).astype(np.uint16).tobytes()
+
+
 def _shingle_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = list(shingle_sets(batch.column("text")))
@@ -120,39 +133,59 @@ def _shingle_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
 
-def _linked(percent: int):
-    """Keep the pairs whose exact similarity reaches ``percent``."""
+def _shared(left: pa.Buffer, right: pa.Buffer) -> tuple[int, int]:
+    """How many shingles two sets share, and the sum of their sizes."""
+    both = np.sort(np.concatenate([np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)]),
+                   kind="stable")
+    return int((both[1:] == both[:-1]).sum()), len(both)
+
+
+def _most_shared(left: pa.Buffer, right: pa.Buffer) -> tuple[int, int]:
+    """The same from outlines: at most how many they share."""
+    left, right = np.frombuffer(left, np.uint16), np.frombuffer(right, np.uint16)
+    width = min(len(left), len(right))
+    left, right = (side.reshape(width, -1).sum(axis=1, dtype=np.int64) for side in (left, right))
+    return int(np.minimum(left, right).sum()), int(left.sum() + right.sum())
+
+
+def _similar(pairs: DataFrame, sides: DataFrame, percent: int,
+             shared: Callable[[pa.Buffer, pa.Buffer], tuple[int, int]]) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids whose similarity reaches ``percent`` by what
+    ``shared`` finds in ``sides``, which has a ``set_id`` and a binary ``side``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                left = np.frombuffer(left.as_buffer(), np.uint64)
-                right = np.frombuffer(right.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([left, right]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(left) + len(right) - common))
+            found = (shared(left.as_buffer(), right.as_buffer())
+                     for left, right in zip(batch.column("left"), batch.column("right")))
+            keep = [(100 + percent) * common >= percent * total for common, total in found]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return run
+    return (pairs.join(sides.toDF("a", "left"), "a").join(sides.toDF("b", "right"), "b")
+            .select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
 
 
-def _verify(spark: SparkSession, docs: DataFrame, owners: DataFrame, pairs: DataFrame,
-            percent: int, folder: str) -> DataFrame:
-    """The pairs ``(a, b)`` of set ids that are linked, checked on full sets.
-    ``owners`` names one document of each set."""
-    pairs = materialize(spark, pairs, os.path.join(folder, "pairs"))
+def _owners(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """One document, ``doc_id`` and ``set_id``, of each set in ``pairs``."""
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    owners = materialize(spark, keep_ids(owners, needed, "set_id").select("doc_id").distinct(),
+    return keep_ids(sets.select("doc_id", "set_id"), needed, "set_id")
+
+
+def _verify(spark: SparkSession, docs: DataFrame, described: DataFrame, sets: DataFrame,
+            pairs: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The pairs ``(a, b)`` of set ids that are linked: those that their outlines
+    allow, checked on full sets. ``sets`` names one document of each set."""
+    pairs = materialize(spark, pairs, os.path.join(folder, "pairs"))
+    owners = materialize(spark, _owners(pairs, sets), os.path.join(folder, "pair-owners"))
+    outlines = (keep_ids(described.select("doc_id", "set_id", "outline"), owners, ["doc_id", "set_id"])
+                .select("set_id", "outline").dropDuplicates(["set_id"]))
+    likely = materialize(spark, _similar(pairs, outlines, percent, _most_shared),
+                         os.path.join(folder, "likely"))
+    owners = materialize(spark, _owners(likely, sets).select("doc_id").distinct(),
                          os.path.join(folder, "owners"))
     blobs = materialize(spark, keep_ids(docs, owners, "doc_id").select("text")
                         .mapInArrow(_shingle_blobs, "set_id long, shingles binary")
                         .dropDuplicates(["set_id"]), os.path.join(folder, "sets"))
-    both = (pairs.join(blobs.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(blobs.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b"))
-    return materialize(spark, both.select("a", "b", "left", "right")
-                       .mapInArrow(_linked(percent), "a long, b long"),
-                       os.path.join(folder, "links"))
+    return materialize(spark, _similar(likely, blobs, percent, _shared), os.path.join(folder, "links"))
 
 
 def ngram_jaccard_join(spark: SparkSession, docs: DataFrame,
@@ -175,7 +208,8 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame,
     spread = shingle_spread(docs)
     described = materialize(
         spark, docs.mapInArrow(_describe(spread, min_percent), "doc_id long, n long, set_id long, "
-                               "head long, prefix array<long>"), os.path.join(folder, "described"))
+                               "head long, outline binary, prefix array<long>"),
+        os.path.join(folder, "described"))
     linkable = described.where("n > 0 and doc_id is not null")
     sets = materialize(
         spark, linkable.groupBy("set_id")
@@ -207,8 +241,7 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame,
     likely = (led.where(_enough_shared(min_percent)).groupBy("ga")
               .agg(F.max_by("gb", F.struct("shared", "gb"))).toDF("a", "b")
               .union(members.where("set_id <> group_id").select("set_id", "group_id")))
-    owners = sets.select("doc_id", "set_id")
-    first = _verify(spark, docs, owners, likely, min_percent, os.path.join(folder, "first"))
+    first = _verify(spark, docs, described, sets, likely, min_percent, os.path.join(folder, "first"))
     reached = connected_components(spark, first, os.path.join(folder, "reached"))
 
     named = materialize(spark, members.join(reached, members["set_id"] == reached["node"], "left")
@@ -216,7 +249,7 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame,
                                 F.coalesce("component", "set_id").alias("part")),
                         os.path.join(folder, "named"))
     pairs = _open_pairs(postings, named, min_percent)
-    second = _verify(spark, docs, owners, pairs, min_percent, os.path.join(folder, "second"))
+    second = _verify(spark, docs, described, sets, pairs, min_percent, os.path.join(folder, "second"))
     parts = named.select("set_id", "part")
     joined = (second.join(parts.toDF("a", "pa"), "a").join(parts.toDF("b", "pb"), "b")
               .select(F.col("pa").alias("a"), F.col("pb").alias("b")))
