@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantpulse.functions.dates import MICROS_PER_DAY, utc_date
 from tenantpulse.sources import scoring_calls as SC
 from tenantpulse.sources import tables
 
@@ -83,6 +84,54 @@ LEFT JOIN called c ON c.company_id = t.company_id
 """
 
 
+def churn_verdict_outcomes(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+    """Per month, how many of the companies that the scorer flagged or cleared
+    were removed within ``days`` times 24 hours.
+
+    A company's latest verdict in a month counts. ``sensitivity`` is the flagged
+    share of those that left, ``specificity`` the cleared share of those that
+    stayed; null where there are none.
+    """
+    verdicts = (SC.verdicts(SC.decode(tables.scoring_calls(spark, data_dir)))
+                .where(F.col("company_id").isNotNull())
+                .groupBy(F.trunc(utc_date(F.col("received_at")), "month").alias("month"), "company_id")
+                .agg(F.max(F.struct("received_at", "request_id", "predicted_label")).alias("last")))
+    departures = (tables.tenant_changes(spark, data_dir).where("method = 'DELETE'")
+                  .select("company_id", "requested_at").distinct())
+    after = F.unix_micros("requested_at") - F.unix_micros("last.received_at")
+    outcomes = (verdicts.join(departures, "company_id", "left")
+                .groupBy("month", "company_id")
+                .agg(F.first("last.predicted_label").alias("label"),
+                     F.coalesce(F.bool_or(after.between(1, days * MICROS_PER_DAY)), F.lit(False))
+                     .alias("gone")))
+    flagged, cleared, gone = F.col("label") == 1, F.col("label") == 0, F.col("gone")
+    counts = outcomes.groupBy("month").agg(
+        F.count_if(flagged).alias("flagged"), F.count_if(flagged & gone).alias("flagged_left"),
+        F.count_if(cleared).alias("cleared"), F.count_if(cleared & gone).alias("cleared_left"))
+    return counts.selectExpr(
+        "*", "try_divide(flagged_left, flagged_left + cleared_left) as sensitivity",
+        "try_divide(cleared - cleared_left, flagged + cleared - flagged_left - cleared_left) as specificity")
+
+
+CHURN_VERDICT_OUTCOMES_SQL = f"""WITH {CALLS_CTE},
+latest AS (
+  SELECT *, CAST(date_trunc('month', CAST(received_at AS TIMESTAMP)) AS DATE) AS month FROM decoded
+  WHERE status_code = 200 AND predicted_label IS NOT NULL AND company_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY company_id, month
+                             ORDER BY received_at DESC, request_id DESC) = 1),
+outcomes AS (
+  SELECT month, predicted_label = 1 AS flag, EXISTS (
+    SELECT 1 FROM tenant_changes c WHERE c.method = 'DELETE' AND c.company_id = latest.company_id
+      AND c.requested_at > received_at AND c.requested_at <= received_at + INTERVAL 1440 HOUR) AS gone
+  FROM latest)
+SELECT month, count(*) FILTER (flag), count(*) FILTER (flag AND gone),
+       count(*) FILTER (NOT flag), count(*) FILTER (NOT flag AND gone),
+       count(*) FILTER (flag AND gone) / nullif(count(*) FILTER (gone), 0),
+       count(*) FILTER (NOT flag AND NOT gone) / nullif(count(*) FILTER (NOT gone), 0)
+FROM outcomes GROUP BY month
+"""
+
+
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the external scorer and the in-cluster churn model agree.
 

@@ -52,15 +52,20 @@ def apply_tenant_changes(spark: SparkSession, data_dir: str,
     """Merge every change request in order into a new snapshot version.
 
     The first run on an empty ``table_root`` publishes the input snapshot as
-    version 1, then the merged table as version 2. Rerunning on the same inputs
-    produces an identical snapshot.
+    version 1, then the merged table as version 2. Each version keeps the ids of
+    the requests it decided, and later runs skip those: rerunning on the same
+    inputs produces an identical snapshot, and a rejected request stays rejected.
     """
     root = table_root or new_run_dir(spark, "tenant_table")
     if not snapshots.versions(spark, root):
         snapshots.commit(spark, tables.tenants(spark, data_dir), root)
     current = snapshots.read_latest(spark, root)
-    merged, rejected = TT.apply_changes(current, tables.tenant_changes(spark, data_dir))
-    version = snapshots.commit(spark, merged, root)
+    changes = tables.tenant_changes(spark, data_dir)
+    decided = snapshots.applied(spark, root)
+    if decided is not None:
+        changes = changes.join(decided, "change_id", "left_anti")
+    merged, rejected = TT.apply_changes(current, changes)
+    version = snapshots.commit(spark, merged, root, changes.select("change_id").distinct())
     _write_rejects(rejected, os.path.join(root, f"rejected-v={version:06d}"))
     return spark.read.parquet(snapshots.version_path(root, version))
 

@@ -24,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
@@ -40,12 +45,28 @@ def version_path(root: str, version: int) -> str:
     return os.path.join(root, f"v={version:06d}")
 
 
-def commit(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version and return its number."""
+def _applied_path(version: str) -> str:
+    """Where a version keeps the keys of the changes that led to it; readers of
+    the table skip folders that begin with an underscore."""
+    return os.path.join(version, "_changes", "applied")
+
+
+def applied(spark: SparkSession, root: str) -> DataFrame | None:
+    """The keys of all changes that the versions under ``root`` hold."""
+    paths = [_applied_path(version_path(root, version)) for version in versions(spark, root)]
+    kept = [path for path in paths if _exists(spark, path)]
+    return spark.read.parquet(*kept) if kept else None
+
+
+def commit(spark: SparkSession, df: DataFrame, root: str, changes: DataFrame | None = None) -> int:
+    """Write ``df`` as the next version and return its number. The keys in
+    ``changes`` are published with it, so neither is ever there without the other."""
     existing = versions(spark, root)
     version = (existing[-1] + 1) if existing else 1
     staging = os.path.join(root, f"_staging-{uuid.uuid4().hex}")
     df.write.mode("error").parquet(staging)
+    if changes is not None:
+        changes.write.mode("error").parquet(_applied_path(staging))
     fs, hstaging = _fs(spark, staging)
     _, hfinal = _fs(spark, version_path(root, version))
     if not fs.rename(hstaging, hfinal):

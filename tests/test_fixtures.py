@@ -161,6 +161,21 @@ def test_rejected_changes_leave_table_unchanged(spark, tmp_path):
         [(1, "exists"), (2, "not_found"), (3, "not_found"), (4, "invalid"), (5, "invalid")]
 
 
+def test_changes_apply_once_to_a_kept_table(spark, tmp_path):
+    changes = [change(1, "PUT", "t_b", 1, "IT", 9), change(2, "POST", "t_b", 2, "energy", 7)]
+    d = write_tables(spark, str(tmp_path / "in"), tenants=[tenant("t_a")], tenant_changes=changes)
+    root = str(tmp_path / "table")
+    first, second = (sorted(map(tuple, tc.apply_tenant_changes(spark, d, table_root=root).collect()))
+                     for _ in range(2))
+    assert first == second and [(row[1], row[2]) for row in second if row[0] == "t_b"] == [("energy", 7)]
+    assert spark.read.parquet(root + "/rejected-v=000003/rejected").count() == 0
+
+    later = [*changes, change(3, "PUT", "t_b", 3, "gov", 8)]
+    d = write_tables(spark, str(tmp_path / "later"), tenants=[tenant("t_a")], tenant_changes=later)
+    third = {row.company_id: row.industry for row in tc.apply_tenant_changes(spark, d, root).collect()}
+    assert third["t_b"] == "gov"
+
+
 def test_delete_then_post_re_registers(spark, tmp_path):
     changes = [change(1, "DELETE", "t_a", 1), change(2, "POST", "t_a", 2, "energy", 7),
                change(3, "PUT", "t_a", 2, "IT", 9)]

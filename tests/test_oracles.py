@@ -4,6 +4,7 @@ import pytest
 
 from tenantpulse.plans import history_metrics as hm
 from tenantpulse.plans import job_log_metrics as jl
+from tenantpulse.plans import scoring_calls as sc
 from tenantpulse.plans import tenant_metrics as tm
 from tests.oracle import assert_same
 
@@ -27,6 +28,7 @@ CASES = [
     (jl.jobs_last_30_90_days, jl.JOBS_LAST_30_90_DAYS_SQL),
     (jl.counter_drift_report, jl.COUNTER_DRIFT_REPORT_SQL),
     (jl.lookup_tenants, jl.LOOKUP_TENANTS_SQL),
+    (sc.churn_verdict_outcomes, sc.CHURN_VERDICT_OUTCOMES_SQL),
     (hm.fee_change_history, hm.FEE_CHANGE_HISTORY_SQL),
     (hm.tenant_retention_cohorts, hm.TENANT_RETENTION_COHORTS_SQL),
 ]
@@ -64,7 +66,6 @@ def test_activity_job_matches_sql(spark, request, which, job, sql):
 
 
 from tenantpulse.plans import message_tables as mt
-from tenantpulse.plans import scoring_calls as sc
 
 MESSAGE_CASES = [
     (mt.decode_job_messages, mt.DECODE_JOB_MESSAGES_SQL),
