@@ -30,8 +30,3 @@ def parse_job_log_time(text: Column) -> Column:
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")),
                                 F.lit(JOB_LOG_FORMAT + " Z"))
     return F.when(text.rlike(JOB_LOG_PATTERN), parsed)
-
-
-def day_start(day: Column) -> Column:
-    """Midnight UTC at the start of a date, as a timestamp."""
-    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
