@@ -8,6 +8,13 @@ equal strings have equal anchors and meet in one bucket. Only text around
 anchors that occur twice is sent there. Within a bucket, pieces are laid out with
 their anchors in step, so equal strings lie alike to the difference cover.
 
+An anchor with more pieces than fit in a block (``CROWD``), such as one in a line
+that stands in many texts, would make a bucket that grows with the corpus. Its
+pieces are dealt by their content instead: copies of a piece meet their first one,
+and all strings of that one are dealt again, each by its own 128-bit hash. So every
+repeat still meets its first copy, while different strings go to different tasks.
+Copies that stand near each other are recognized where they are read.
+
 Exact copies of whole texts are recognized by their hash and need no sorting.
 """
 
@@ -18,12 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantpulse.llm.common import slices, small_side
 from tenantpulse.llm.suffix_blocks import LENGTH, PERIOD, repeated
-from tenantpulse.llm.words import mix, text_bytes
+from tenantpulse.llm.words import hash_spans, mix, text_bytes
 from tenantpulse.plans.common import materialize
 from tenantpulse.session import new_run_dir, ship_package
 from tenantpulse.sources.tables import read_table
@@ -31,6 +39,7 @@ from tenantpulse.sources.tables import read_table
 ANCHOR = 32
 PART = 1 << 18
 BLOCK_BYTES = 1 << 22
+CROWD = BLOCK_BYTES // (2 * LENGTH - ANCHOR)
 FILTER_BITS, FILTER_BLOCK = 27, 17
 _PLACE_BITS = np.uint64(20)
 _FACTORS = np.random.default_rng(4).integers(1, 2**62, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,28 +82,51 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _set_bits(table: pa.Table) -> pa.Table:
     slots = table.column("slot").to_numpy() & (1 << FILTER_BLOCK) - 1
-    bits = np.zeros(1 << FILTER_BLOCK, bool)
-    bits[slots] = True
+    bits = np.zeros((2, 1 << FILTER_BLOCK), bool)
+    bits[0, slots] = True
+    bits[1, slots[table.column("crowded").to_numpy()]] = True
     return pa.table({"block": table.column("block").slice(0, 1),
-                     "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+                     "bits": pa.array([np.packbits(bits[0]).tobytes()], pa.binary()),
+                     "crowded": pa.array([np.packbits(bits[1]).tobytes()], pa.binary())})
 
 
 def _repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """A table of ``2**FILTER_BITS`` bits, set for anchors that occur twice. Its
-    size is fixed; anchors that share a bit only send some text in vain."""
+    """Two tables of ``2**FILTER_BITS`` bits, set for anchors that occur twice
+    and for those that occur more than ``CROWD`` times. Their size is fixed;
+    anchors that share a bit only send some text in vain."""
     twice = (texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count()
              .where("count > 1"))
     slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    blocks = (twice.select(slot.alias("slot"), F.shiftright(slot, FILTER_BLOCK).alias("block"))
-              .groupBy("block").applyInArrow(_set_bits, "block long, bits binary").collect())
-    bits = np.zeros((1 << FILTER_BITS - FILTER_BLOCK, 1 << FILTER_BLOCK - 3), np.uint8)
-    for block, packed in blocks:
-        bits[block] = np.frombuffer(packed, np.uint8)
-    return bits.ravel()
+    blocks = (twice.select(slot.alias("slot"), F.shiftright(slot, FILTER_BLOCK).alias("block"),
+                           (F.col("count") > CROWD).alias("crowded"))
+              .groupBy("block").applyInArrow(_set_bits, "block long, bits binary, crowded binary")
+              .collect())
+    bits = np.zeros((2, 1 << FILTER_BITS - FILTER_BLOCK, 1 << FILTER_BLOCK - 3), np.uint8)
+    for block, *packed in blocks:
+        for table, one in zip(bits, packed):
+            table[block] = np.frombuffer(one, np.uint8)
+    return bits.reshape(2, -1)
+
+
+def _is_set(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _later_copies(parts: list[bytes], places: list[tuple], some: np.ndarray) -> np.ndarray:
+    """Which of ``some`` pieces have an equal one at an earlier place among them."""
+    first: dict[bytes, int] = {}
+    later = np.zeros(len(parts), bool)
+    for row in some.tolist():
+        known = first.setdefault(parts[row], row)
+        if known != row:
+            early, late = sorted((known, row), key=places.__getitem__)
+            first[parts[row]], later[late] = early, True
+    return later
 
 
 def _pieces(bits: np.ndarray):
-    """The text around repeated anchors."""
+    """The text around repeated anchors. Pieces known to be copies come without
+    their ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -102,14 +134,19 @@ def _pieces(bits: np.ndarray):
             texts, docs = (batch.column(name).to_numpy() for name in ("text_id", "doc_id"))
             for first, last, anchor, hashes in anchored_runs(raw, bounds):
                 slot = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                some = np.flatnonzero(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
+                some = np.flatnonzero(_is_set(bits[0], slot))
                 row = np.searchsorted(bounds, first[some], side="right") - 1
                 parts = [raw[a:b].tobytes() for a, b in
                          zip(first[some].tolist(), (last[some] + LENGTH).tolist())]
+                start, crowded = first[some] - bounds[row], _is_set(bits[1], slot[some])
+                places = list(zip(docs[row].tolist(), texts[row].tolist(), start.tolist()))
+                copies = _later_copies(parts, places, np.flatnonzero(crowded))
                 yield pa.record_batch({
                     "anchor": pa.array(hashes[some].view(np.int64)), "doc_id": pa.array(docs[row]),
-                    "text_id": pa.array(texts[row]), "start": pa.array(first[some] - bounds[row]),
-                    "lead": pa.array(anchor[some] - first[some]), "part": pa.array(parts, pa.binary())})
+                    "text_id": pa.array(texts[row]), "start": pa.array(start),
+                    "size": pa.array(last[some] - first[some] + LENGTH),
+                    "lead": pa.array(anchor[some] - first[some]),
+                    "part": pa.array(parts, pa.binary(), mask=copies), "crowded": pa.array(crowded)})
 
     return run
 
@@ -171,6 +208,69 @@ def _sort_block(rows: list[dict], kept: int) -> tuple[pa.RecordBatch, list[dict]
         "high": pa.array(starts[owner[last]] + within[last] + LENGTH)}), new
 
 
+def _bucketed(texts: DataFrame) -> DataFrame:
+    """All pieces with the ``bucket`` in which they are compared."""
+    pieces = texts.mapInArrow(_pieces(_repeated_anchors(texts)),
+                              "anchor long, doc_id long, text_id long, start long, size long, "
+                              "lead long, part binary, crowded boolean")
+    return pieces.withColumn("bucket", F.when(F.col("part").isNull(), F.col("text_id"))
+                             .when(F.col("crowded"), F.xxhash64("part")).otherwise(F.col("anchor")))
+
+
+def _strings(rows: pa.RecordBatch, before: bytes | None) -> pa.RecordBatch:
+    """A range for each piece that is a copy or equals the one ahead of it
+    (``before`` is ahead of the first), and every single string of the others
+    with its hash."""
+    parts = rows.column("part").to_pylist()
+    copy = np.array([part is None or part == ahead for part, ahead in zip(parts, [before, *parts])])
+    texts, docs, starts, sizes = (rows.column(name).to_numpy()
+                                  for name in ("text_id", "doc_id", "start", "size"))
+    counts = np.where(copy, 0, sizes - LENGTH + 1)
+    owner = np.repeat(np.arange(len(parts)), counts)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    held = np.where(copy, 0, sizes)
+    at = (np.cumsum(held) - held)[owner] + within
+    raw = np.frombuffer(b"".join(part for part, old in zip(parts, copy) if not old), np.uint8)
+    half = LENGTH // 2
+    left, right = hash_spans(raw, at, at + half), hash_spans(raw, at + half, at + LENGTH)
+    low = starts[owner] + within
+    whole = np.flatnonzero(copy)
+    return pa.record_batch([
+        pa.array(np.concatenate([texts[whole], texts[owner]])),
+        pa.array(np.concatenate([starts[whole], low])),
+        pa.array(np.concatenate([starts[whole] + sizes[whole], low + LENGTH])),
+        pa.array(np.concatenate([docs[whole], docs[owner]])),
+        pa.array(np.concatenate([texts[whole], left.view(np.int64)])),
+        pa.concat_arrays([pa.nulls(len(whole), pa.int64()), pa.array(right.view(np.int64))])],
+        names=_FOUND)
+
+
+_FOUND = ["text_id", "low", "high", "doc_id", "left", "right"]
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of repeated strings, and the strings around crowded anchors that
+    are still to be compared; only those have a hash in ``right``."""
+    strings: list[pa.RecordBatch] = []
+
+    def others() -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            crowded = batch.column("crowded")
+            rows = batch.filter(crowded)
+            for low in range(0, len(rows), 1000):
+                strings.append(_strings(rows.slice(low, 1000), before))
+                before = rows.column("part")[min(low + 1000, len(rows)) - 1].as_py()
+            yield batch.filter(pc.invert(crowded)).drop_columns(["bucket", "crowded", "size"])
+
+    for ranges in _sort_blocks(others()):
+        yield from strings
+        strings.clear()
+        text, none = ranges.column("text_id"), pa.nulls(len(ranges), pa.int64())
+        yield pa.record_batch([*ranges.columns, none, text, none], names=_FOUND)
+    yield from strings
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the ranges out of each text."""
     for batch in slices(batches, "text"):
@@ -218,12 +318,11 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "copy", F.coalesce(order > F.col("first"), F.lit(False))).drop("first")
     texts = marked.where(~F.col("copy") & (F.octet_length("text") >= LENGTH)).select(
         order.alias("doc_id"), "text_id", "text")
-    bits = _repeated_anchors(texts)
-    pieces = texts.mapInArrow(_pieces(bits), "anchor long, doc_id long, text_id long, start long, "
-                              "lead long, part binary")
-    ranges = (pieces.repartition("anchor")
-              .sortWithinPartitions("anchor", "doc_id", "text_id", "start")
-              .mapInArrow(_sort_blocks, "text_id long, low long, high long"))
+    found = (_bucketed(texts).repartition("bucket")
+             .sortWithinPartitions("bucket", "anchor", "doc_id", "text_id", "start")
+             .mapInArrow(_search, ", ".join(f"{name} long" for name in _FOUND)))
+    place = Window.partitionBy("left", "right").orderBy("doc_id", "text_id", "low")
+    ranges = found.withColumn("place", F.row_number().over(place)).where("right is null or place > 1")
     ranges = materialize(spark, ranges.groupBy("text_id").agg(
         F.collect_list(F.struct("low", "high")).alias("ranges")), os.path.join(folder, "ranges"))
     return marked.join(ranges, "text_id", "left").select("doc_id", "text", "copy", "ranges").mapInArrow(
