@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps,
-with the columns of ``documents``; the last one returns where every piece of
-them goes in the training sequences. Stages are written as Parquet and read
+with the columns of ``documents``; the last one returns the token ids of every
+piece of them and where they go in the training sequences. Stages are written as Parquet and read
 again before the next, so a failed run resumes from files and no stage repeats
 the work of an earlier one.
 """

@@ -191,14 +191,15 @@ def default_tokenizer() -> str:
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None,
                    capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids."""
+    """The token ids of each piece of each document and where they go: a
+    sequence is the ``ids`` of its pieces in the order of ``offset``."""
     pieces = token_pieces(spark, docs, tokenizer_path or default_tokenizer(), capacity)
-    digests = pieces.select("doc_id", "piece", "start", "length",
-                            F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(spark, digests, capacity).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack_pieces(spark, pieces, capacity).select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return pack_documents(spark, read_table(spark, data_dir, "documents"))
+    """Where all documents go in sequences of 4096 tokens, with a checksum of
+    each piece's ids."""
+    return pack_documents(spark, read_table(spark, data_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
