@@ -34,12 +34,22 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+#: A private key from its first line through its last. Where the last line is
+#: missing, the key goes as far as its headers and base64 text, which may be
+#: quoted or have escaped line ends.
+_KEY_GAP = r"""(?:[\s"'>,+]|\\+[nrt])*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_KEY_GAP}(?:Proc-Type:\s?4,ENCRYPTED|DEK-Info:\s?[A-Z0-9-]+,[0-9A-Fa-f]+"
+    r"|[A-Za-z0-9+/=]{16,}+))*+"
+    r"""(?:(?<=[A-Za-z0-9+/]{16})(?:\r?\n|\\n)[A-Za-z0-9+/=]{1,15}+(?=\s*$|[\r\n\\"']))?+)""")
+
 RULES = (
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
          r"([A-Za-z0-9+/_.=-]+)", 2, 12),
     Rule("access", 1, r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", 1, r"[0-9a-f]{16,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("hosting_token", 1, r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", 1, r"xox[abprs]-[A-Za-z0-9-]{10,}"),
