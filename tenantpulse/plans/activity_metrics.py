@@ -317,7 +317,7 @@ def tenant_usage_dashboard(spark: SparkSession, data_dir: str,
     from tenantpulse.sources.manifest import write_csv_with_manifest
 
     t = tables.tenants(spark, data_dir).select("company_id", "industry")
-    flat = _flat_timed(spark, data_dir)
+    flat = _flat_timed(spark, data_dir).where(utc_date(F.col("ts")) <= as_of_date(as_of))
     users = current_users(flat)
     log = log_source.dated_jobs(tables.job_log(spark, data_dir))
     log = log.where(F.col("day") <= as_of_date(as_of))
@@ -348,7 +348,9 @@ DASHBOARD_SCHEMA = ("company_id string, industry string, users bigint, jobs_30 b
                     "jobs_90 bigint, jobs_total bigint, data_size bigint, "
                     "last_activity timestamp")
 
-TENANT_USAGE_DASHBOARD_SQL = f"""WITH {ACTIVITY_CTE}, {USERS_CTE},
+TENANT_USAGE_DASHBOARD_SQL = f"""WITH activity_events AS (
+  SELECT * FROM activity_events WHERE CAST(time AS DATE) <= DATE '2026-06-30'),
+{ACTIVITY_CTE}, {USERS_CTE},
 job_rows AS (
   SELECT company_id, ts, CAST(ts AS DATE) AS day, coalesce(job_submitted, 0) AS jobs, data_size
   FROM (SELECT *, CASE WHEN regexp_full_match(date_text,

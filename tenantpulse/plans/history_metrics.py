@@ -2,26 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantpulse.functions.dates import utc_date
+from tenantpulse.operators.carry import neighbour
 from tenantpulse.sources import activity, company_messages
 from tenantpulse.sources.tables import read_table
 
 
-def _neighbour(rows: DataFrame, value: str, name: str, ahead: bool = False) -> DataFrame:
-    """Add the non-null ``value`` of a company's row before (or ``ahead``) by
-    ``changed_at``. Rows are ordered within a day, and days by one row each, so
-    the whole history of a busy company never lies in one task."""
-    look, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
-    days = (rows.groupBy("company_id", "day").agg(edge(value, "changed_at").alias("edge"))
-            .withColumn("edge", look("edge").over(Window.partitionBy("company_id").orderBy("day"))))
-    near = look(value).over(Window.partitionBy("company_id", "day").orderBy("changed_at"))
-    return (rows.withColumn("near", near).join(days, ["company_id", "day"])
-            .withColumn(name, F.coalesce("near", "edge")).drop("near", "edge"))
-
-
 def fee_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of each company's monthly fee, for revenue trends.
 
@@ -32,11 +21,10 @@ def fee_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles, _ = company_messages.decode(read_table(spark, data_dir, "company_messages"))
     fees = (profiles.where("monthly_fee is not null")
             .groupBy("company_id", F.col("arrival_ts").alias("changed_at"))
-            .agg(F.max_by("monthly_fee", F.struct("sequence_number", "shard_id")).alias("monthly_fee"))
-            .withColumn("day", utc_date(F.col("changed_at"))))
-    changes = _neighbour(fees, "monthly_fee", "previous_fee").where(
+            .agg(F.max_by("monthly_fee", F.struct("sequence_number", "shard_id")).alias("monthly_fee")))
+    changes = neighbour(fees, "company_id", "changed_at", "monthly_fee", "previous_fee").where(
         "previous_fee is null or previous_fee <> monthly_fee")
-    return _neighbour(changes, "changed_at", "valid_until", ahead=True).select(
+    return neighbour(changes, "company_id", "changed_at", "changed_at", "valid_until", ahead=True).select(
         "company_id", "changed_at", "monthly_fee", "previous_fee",
         (F.col("monthly_fee") - F.col("previous_fee")).alias("change"), "valid_until")
 

@@ -85,6 +85,17 @@ def model_round_trip(spark: SparkSession, data_dir: str, seed: int = 10,
             .join(again.select("company", F.col("score").alias("reloaded_score")), "company"))
 
 
+def score_tenants(model: PipelineModel, tenants: DataFrame) -> DataFrame:
+    """``company_id``, ``score`` and ``predicted_label`` of every tenant; those missing
+    a numeric feature get null score and label."""
+    t = FE.tenant_features(tenants)
+    complete = M.has_all_features()
+    missing = t.where(~complete).select(
+        "company_id", F.lit(None).cast("double").alias("score"),
+        F.lit(None).cast("int").alias("predicted_label"))
+    return M.score(model, t.where(complete), ["company_id"]).unionByName(missing)
+
+
 def score_tenants_batch(spark: SparkSession, data_dir: str,
                         output_dir: str | None = None) -> DataFrame:
     """Score every tenant with a forest trained on all complete labelled rows.
@@ -93,10 +104,4 @@ def score_tenants_batch(spark: SparkSession, data_dir: str,
     train = FE.complete_rows(tables.training_companies(spark, data_dir))
     model = M.fit(train, M.forest())
     save(model, os.path.join(out, "model"))
-    t = FE.tenant_features(tables.tenants(spark, data_dir))
-    complete = M.has_all_features()
-    scored = M.score(model, t.where(complete), ["company_id"])
-    missing = t.where(~complete).select(
-        "company_id", F.lit(None).cast("double").alias("score"),
-        F.lit(None).cast("int").alias("predicted_label"))
-    return scored.unionByName(missing)
+    return score_tenants(model, tables.tenants(spark, data_dir))

@@ -65,8 +65,10 @@ def apply_tenant_changes(spark: SparkSession, data_dir: str,
     if decided is not None:
         changes = changes.join(decided, "change_id", "left_anti")
     merged, rejected = TT.apply_changes(current, changes)
-    version = snapshots.commit(spark, merged, root, changes.select("change_id").distinct())
+    # Rejects go first: once the version is there, its requests are not looked at again.
+    version = snapshots.versions(spark, root)[-1] + 1
     _write_rejects(rejected, os.path.join(root, f"rejected-v={version:06d}"))
+    version = snapshots.commit(spark, merged, root, changes.select("change_id").distinct())
     return spark.read.parquet(snapshots.version_path(root, version))
 
 

@@ -4,7 +4,9 @@ names below, then one company per line."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
+
+from tenantpulse.functions.numbers import whole_number
 
 # Header names of the training CSV, beside our column names.
 TRAINING_CSV_COLUMNS = (("Company", "company"), ("Industry", "industry"),
@@ -12,17 +14,28 @@ TRAINING_CSV_COLUMNS = (("Company", "company"), ("Industry", "industry"),
                         ("#job30", "job30"), ("#job90", "job90"),
                         ("MonthlyCharge", "monthly_charge"), ("TotalCharge", "total_charge"),
                         ("Churn", "churn"))
-
-TRAINING_CSV_SCHEMA = T.StructType([
-    T.StructField(theirs, T.StringType() if ours in ("company", "industry") else T.LongType())
-    for theirs, ours in TRAINING_CSV_COLUMNS])
+TEXTS = ("company", "industry")
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Labelled companies with our column names and types.
+    """Every delivered row with our column names and types, and a ``reason`` naming the
+    first number or label that can't be read, if any.
 
-    The schema is declared rather than inferred, so a large input is read in
-    one pass; the header is checked against it by name."""
-    df = (spark.read.schema(TRAINING_CSV_SCHEMA).option("header", True)
-          .option("enforceSchema", False).csv(path))
-    return df.withColumnsRenamed(dict(TRAINING_CSV_COLUMNS))
+    Columns are found by their name in the header, in any order, which all files of a
+    delivery must share; a file with another header fails the read. An empty industry is
+    null, and so is a number that can't be read. ``fields`` keeps the row as delivered.
+    """
+    options = {"header": True, "escape": '"', "enforceSchema": False}
+    names = spark.read.options(**options).csv(path).columns
+    missing = [theirs for theirs, _ in TRAINING_CSV_COLUMNS if theirs not in names]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    schema = ", ".join(f"`{name}` string" for name in names)
+    texts = {ours: F.col(f"`{theirs}`") for theirs, ours in TRAINING_CSV_COLUMNS}
+    values = {ours: F.nullif(text, F.lit("")) if ours in TEXTS else whole_number(text)
+              for ours, text in texts.items()}
+    reason = F.coalesce(*(F.when(value.isNull(), F.lit(f"bad_{ours}"))
+                          for ours, value in values.items() if ours not in TEXTS))
+    return spark.read.options(**options).schema(schema).csv(path).select(
+        *(value.alias(ours) for ours, value in values.items()), reason.alias("reason"),
+        F.struct(*(text.alias(ours) for ours, text in texts.items())).alias("fields"))

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("tenants", "tenant_changes", "job_messages", "activity_events", "job_log",
-          "training_companies", "scoring_calls", "company_messages")
+          "training_companies", "scoring_calls", "company_messages", "company_lines")
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

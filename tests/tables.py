@@ -16,6 +16,8 @@ SCHEMAS = {
                      "arrival_ts timestamp, payload string"),
     "company_messages": ("sequence_number string, shard_id string, partition_key string, "
                          "arrival_ts timestamp, payload string"),
+    "company_lines": ("sequence_number string, shard_id string, partition_key string, "
+                      "arrival_ts timestamp, payload string"),
     "activity_events": ("id string, specversion string, type string, source string, "
                         "subject string, time timestamp, data struct<eventType:string, "
                         "username:string, tenantName:string, sentiment:string, nbJobs:int, "
@@ -31,7 +33,7 @@ SCHEMAS = {
 
 
 def write_tables(spark, folder: str, **rows) -> str:
-    """Write each named table (all eight, empty unless given) as one Parquet file."""
+    """Write each named table (all of them, empty unless given) as one Parquet file."""
     os.makedirs(folder, exist_ok=True)
     for name, schema in SCHEMAS.items():
         df = spark.createDataFrame(rows.get(name, []), schema).coalesce(1)

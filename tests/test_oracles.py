@@ -2,8 +2,10 @@
 
 import pytest
 
+from tenantpulse.plans import churn_history as ch
 from tenantpulse.plans import history_metrics as hm
 from tenantpulse.plans import job_log_metrics as jl
+from tenantpulse.plans import revenue_bridge as rb
 from tenantpulse.plans import scoring_calls as sc
 from tenantpulse.plans import tenant_metrics as tm
 from tests.oracle import assert_same
@@ -31,6 +33,9 @@ CASES = [
     (sc.churn_verdict_outcomes, sc.CHURN_VERDICT_OUTCOMES_SQL),
     (hm.fee_change_history, hm.FEE_CHANGE_HISTORY_SQL),
     (hm.tenant_retention_cohorts, hm.TENANT_RETENTION_COHORTS_SQL),
+    (rb.monthly_revenue_bridge, rb.MONTHLY_REVENUE_BRIDGE_SQL),
+    (ch.churn_training_snapshot, ch.CHURN_TRAINING_SNAPSHOT_SQL),
+    (ch.churn_watchlist, ch.CHURN_WATCHLIST_SQL),
 ]
 
 

@@ -2,33 +2,42 @@
 
 import datetime as dt
 
+import pytest
+
 from tenantpulse.sources import company_messages as CM
 from tenantpulse.sources.training_csv import read_training_csv
 
 
-def test_training_csv_names_and_types(spark, tmp_path):
+def test_training_csv_by_header_name(spark, tmp_path):
     path = tmp_path / "train.csv"
-    path.write_text("Company,Industry,Revenue,Employees,#job30,#job90,MonthlyCharge,"
-                    "TotalCharge,Churn\n"
-                    "comp_1,retail,5000,1250,3,40,300,900,1\n"
-                    "comp_2,,,10,9,90,1000,4000,\n")
-    df = read_training_csv(spark, str(path))
-    assert df.columns == ["company", "industry", "revenue", "employees", "job30", "job90",
-                          "monthly_charge", "total_charge", "churn"]
-    rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [("comp_1", "retail", 5000, 1250, 3, 40, 300, 900, 1),
-                    ("comp_2", None, None, 10, 9, 90, 1000, 4000, None)]
+    path.write_text("Industry,Company,Revenue,Employees,#job30,#job90,MonthlyCharge,"
+                    "TotalCharge,Churn,Notes\n"
+                    "retail,comp_1,5000,1250,3,40,300,900,1,x\n"
+                    ",comp_2,,10,9,90,1000,4000,,\n"
+                    '"a,b",comp_3,1, 2,3,4,5,6,0,\n')
+    rows = {r.company: r for r in read_training_csv(spark, str(path)).collect()}
+    assert tuple(rows["comp_1"])[:10] == ("comp_1", "retail", 5000, 1250, 3, 40, 300, 900, 1, None)
+    assert (rows["comp_2"].industry, rows["comp_2"].revenue, rows["comp_2"].reason) == (None, None, "bad_revenue")
+    assert (rows["comp_3"].industry, rows["comp_3"].reason) == ("a,b", "bad_employees")
+    assert rows["comp_3"].fields.employees == " 2"
+    other = tmp_path / "other.csv"
+    other.write_text("Company,Churn\ncomp_1,1\n")
+    with pytest.raises(ValueError, match="Industry"):
+        read_training_csv(spark, str(other))
 
 
-def test_csv_profiles(spark):
+def test_profiles_in_lines(spark):
     t = dt.datetime(2026, 1, 1)
-    # Profile lines made up for the test, two of them malformed.
-    lines = ["t_a,retail,5000,40,2,11,300.0,900.0", "t_b,gov,,40,2,11,,",
-             "t_c,gov,lots,40,2,11,1.0,1.0", "t_d,gov,1,2,3"]
-    recs = spark.createDataFrame([(str(i), "s", "k", t, p) for i, p in enumerate(lines)],
+    # Profile lines made up for the test.
+    lines = ["t_a,retail,5000,40,2,11,300.0,900.0\r\n", "t_b,,1,40,2,11,1,1,more,fields\n",
+             "t_c,gov,lots,40,2,11,1.0,1.0", "t_d,gov,1,2,3", "t_e,gov,,2,3,4,5,6", "t_f,gov, 1,2,3,4,5,6",
+             ",gov,1,2,3,4,5,6", ""]
+    recs = spark.createDataFrame([(str(i), "s", "k", t, p) for i, p in enumerate([*lines, lines[0]])],
                                  "sequence_number string, shard_id string, partition_key string, "
                                  "arrival_ts timestamp, payload string")
-    profiles, rejects = CM.decode_csv(recs)
-    got = {r.company_id: (r.revenue, r.monthly_fee) for r in profiles.collect()}
-    assert got == {"t_a": (5000, 300.0), "t_b": (None, None)}
-    assert sorted(r.sequence_number for r in rejects.collect()) == ["2", "3"]
+    profiles, rejects = CM.decode_lines(recs.where("sequence_number < 8"))
+    got = {r.company_id: (r.industry, r.revenue, r.total_fee) for r in profiles.collect()}
+    assert got == {"t_a": ("retail", 5000, 900.0), "t_b": ("", 1, 1.0)}
+    assert {r.sequence_number: r.reason for r in rejects.collect()} == {
+        "2": "bad_revenue", "3": "missing_fields", "4": "bad_revenue", "5": "bad_revenue",
+        "6": "missing_company", "7": "missing_fields"}
