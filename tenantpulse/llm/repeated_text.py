@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantpulse.llm.common import slices, small_side
@@ -143,9 +143,9 @@ def _pieces(bits: np.ndarray):
                 copies = _later_copies(parts, places, np.flatnonzero(crowded))
                 yield pa.record_batch({
                     "anchor": pa.array(hashes[some].view(np.int64)), "doc_id": pa.array(docs[row]),
-                    "text_id": pa.array(texts[row]), "start": pa.array(start),
-                    "size": pa.array(last[some] - first[some] + LENGTH),
-                    "lead": pa.array(anchor[some] - first[some]),
+                    "text_id": pa.array(texts[row]), "start": pa.array(start.astype(np.int32)),
+                    "size": pa.array((last[some] - first[some] + LENGTH).astype(np.int32)),
+                    "lead": pa.array((anchor[some] - first[some]).astype(np.int32)),
                     "part": pa.array(parts, pa.binary(), mask=copies), "crowded": pa.array(crowded)})
 
     return run
@@ -155,43 +155,51 @@ def _sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of each bucket and report repeated strings as byte
     ranges. Rows come by anchor, then by place in the corpus. A block ends with
     a bucket; a bucket larger than a block leaves its new pieces to the next.
-    A piece that the bucket has had before repeats as a whole and is not sorted."""
-    held: list[dict] = []
-    anchor, known = None, set()
+    A piece that the bucket has had before repeats as a whole and is not sorted. The
+    strings of one piece all differ, so a bucket of copies of one piece needs no sorting."""
+    held: list[tuple] = []
+    anchor, known, alone = None, set(), None
     size = kept = 0
     for batch in batches:
         copies = []
-        for row in batch.to_pylist():
-            if row["anchor"] != anchor:
-                anchor, known = row["anchor"], set()
-            if row["part"] in known:
-                copies.append((row["text_id"], row["start"], row["start"] + len(row["part"])))
+        columns = [batch.column(name).to_numpy().tolist() for name in ("anchor", "text_id", "start", "lead")]
+        for row in zip(batch.column("part").to_pylist(), *columns):
+            part = row[0]
+            if row[1] != anchor:
+                anchor, known, alone = row[1], {part}, row
+                continue
+            if part in known:
+                copies.append((row[2], row[3], row[3] + len(part)))
                 continue
-            known.add(row["part"])
-            if size >= BLOCK_BYTES:
-                whole = row["anchor"] != held[-1]["anchor"]
-                ranges, new = _sort_block(held, kept)
-                yield ranges
-                held = [] if whole else [old for old in new if old["anchor"] == row["anchor"]]
-                size, kept = 0, len(held)
-            held.append(row)
-            size += len(row["part"])
+            known.add(part)
+            for new in (row,) if alone is None else (alone, row):
+                if size >= BLOCK_BYTES:
+                    whole = anchor != held[-1][1]
+                    ranges, firsts = _sort_block(held, kept)
+                    yield ranges
+                    held = [] if whole else [old for old in firsts if old[1] == anchor]
+                    size, kept = 0, len(held)
+                held.append(new)
+                size += len(new[0])
+            alone = None
         yield pa.record_batch([pa.array([copy[at] for copy in copies], pa.int64()) for at in range(3)],
                               names=["text_id", "low", "high"])
     if held:
         yield _sort_block(held, kept)[0]
 
 
-def _sort_block(rows: list[dict], kept: int) -> tuple[pa.RecordBatch, list[dict]]:
+def _sort_block(rows: list[tuple], kept: int) -> tuple[pa.RecordBatch, list[tuple]]:
     """Byte ranges of repeated strings in all but the first ``kept`` rows, and
-    the rows that hold a string for the first time."""
+    the rows that hold a string for the first time. Rows are part, anchor, text_id,
+    start and lead."""
+    texts, _, ids, starts, leads = zip(*rows)
     parts, places, at = [], [], 0
-    for row in rows:
-        gap = -(at + row["lead"]) % PERIOD
-        parts += [bytes(gap), row["part"]]
+    for text, lead in zip(texts, leads):
+        gap = -(at + lead) % PERIOD
+        parts += [bytes(gap), text]
         places.append(at + gap)
-        at += gap + len(row["part"])
-    counts = np.array([len(row["part"]) - LENGTH + 1 for row in rows])
+        at += gap + len(text)
+    counts = np.fromiter(map(len, texts), np.int64, len(rows)) - LENGTH + 1
     owner = np.repeat(np.arange(len(rows)), counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     found = repeated(b"".join(parts), np.array(places)[owner] + within)
@@ -201,20 +209,23 @@ def _sort_block(rows: list[dict], kept: int) -> tuple[pa.RecordBatch, list[dict]
     edge = np.append(True, (np.diff(runs) > 1) | (np.diff(owner[runs]) > 0)) if len(runs) else runs
     first = runs[edge.astype(bool)]
     last = runs[np.append(edge[1:], True).astype(bool)] if len(runs) else runs
-    texts = np.array([row["text_id"] for row in rows], np.int64)
-    starts = np.array([row["start"] for row in rows], np.int64)
+    texts, starts = np.array(ids, np.int64), np.array(starts, np.int64)
     return pa.record_batch({
         "text_id": pa.array(texts[owner[first]]), "low": pa.array(starts[owner[first]] + within[first]),
         "high": pa.array(starts[owner[last]] + within[last] + LENGTH)}), new
 
 
-def _bucketed(texts: DataFrame) -> DataFrame:
-    """All pieces with the ``bucket`` in which they are compared."""
-    pieces = texts.mapInArrow(_pieces(_repeated_anchors(texts)),
-                              "anchor long, doc_id long, text_id long, start long, size long, "
-                              "lead long, part binary, crowded boolean")
-    return pieces.withColumn("bucket", F.when(F.col("part").isNull(), F.col("text_id"))
-                             .when(F.col("crowded"), F.xxhash64("part")).otherwise(F.col("anchor")))
+def _bucket() -> Column:
+    """Where a piece is compared. It follows from the piece and is not sent along."""
+    return F.when(F.col("part").isNull(), F.col("text_id")).when(
+        F.col("crowded"), F.xxhash64("part")).otherwise(F.col("anchor"))
+
+
+def _sent_pieces(texts: DataFrame) -> DataFrame:
+    """All pieces of text that may hold a repeat."""
+    return texts.mapInArrow(_pieces(_repeated_anchors(texts)),
+                            "anchor long, doc_id long, text_id long, start int, size int, "
+                            "lead int, part binary, crowded boolean")
 
 
 def _strings(rows: pa.RecordBatch, before: bytes | None) -> pa.RecordBatch:
@@ -261,7 +272,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for low in range(0, len(rows), 1000):
                 strings.append(_strings(rows.slice(low, 1000), before))
                 before = rows.column("part")[min(low + 1000, len(rows)) - 1].as_py()
-            yield batch.filter(pc.invert(crowded)).drop_columns(["bucket", "crowded", "size"])
+            yield batch.filter(pc.invert(crowded)).drop_columns(["crowded", "size"])
 
     for ranges in _sort_blocks(others()):
         yield from strings
@@ -311,15 +322,21 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
     folder = new_run_dir(spark, "repeated-text")
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id"))
     order = F.coalesce("doc_id", F.lit(-2**63))
-    firsts = (docs.groupBy("text_id").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
-              .where("copies > 1").drop("copies"))
-    firsts = small_side(materialize(spark, firsts, os.path.join(folder, "copied")))
-    marked = docs.join(firsts, "text_id", "left").withColumn(
-        "copy", F.coalesce(order > F.col("first"), F.lit(False))).drop("first")
+    firsts = materialize(
+        spark, docs.groupBy("text_id", order.alias("first")).count().groupBy("text_id")
+        .agg(F.min("first").alias("first"), F.sum("count").alias("copies"),
+             F.min_by("count", "first").alias("rows")).where("copies > 1").drop("copies"),
+        os.path.join(folder, "copied"))
+    marked = docs.join(small_side(firsts), "text_id", "left").withColumn(
+        "copy", F.coalesce(order > F.col("first"), F.lit(False)))
     texts = marked.where(~F.col("copy") & (F.octet_length("text") >= LENGTH)).select(
-        order.alias("doc_id"), "text_id", "text")
-    found = (_bucketed(texts).repartition("bucket")
-             .sortWithinPartitions("bucket", "anchor", "doc_id", "text_id", "start")
+        order.alias("doc_id"), "text_id", "text", (F.coalesce("rows", F.lit(1)) > 1).alias("repeated"))
+    if firsts.where("rows > 1").limit(1).count():
+        once = texts.where("repeated").dropDuplicates(["text_id"])
+        texts = texts.where("NOT repeated").unionByName(once)
+    texts, marked = texts.drop("repeated"), marked.drop("first", "rows")
+    found = (_sent_pieces(texts).repartition(_bucket())
+             .sortWithinPartitions(_bucket(), "anchor", "doc_id", "text_id", "start")
              .mapInArrow(_search, ", ".join(f"{name} long" for name in _FOUND)))
     place = Window.partitionBy("left", "right").orderBy("doc_id", "text_id", "low")
     ranges = found.withColumn("place", F.row_number().over(place)).where("right is null or place > 1")
