@@ -64,6 +64,27 @@ class Side:
         self.text = b"".join(parts)
 
 
+def word_runs(words: list[str]) -> list[str]:
+    """Words joined to runs that encode like the words alone. A word that ends in
+    white space would join the next one, so it ends its run."""
+    cuts = {at for at, word in enumerate(words, 1) if word[-1].isspace()}
+    cuts = sorted(cuts.union(range(0, len(words), RUN), [len(words)]))
+    return ["".join(words[start:end]) for start, end in zip(cuts, cuts[1:])]
+
+
+def write_groups(a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray) -> list[str]:
+    """Each group's ids in writing; pairs of single tokens are written once each."""
+    groups = np.empty(len(to_a) - 1, object)
+    single = (np.diff(to_a) == 1) & (np.diff(to_b) == 1)
+    pairs, which = np.unique(a[to_a[:-1][single]] << 32 | b[to_b[:-1][single]], return_inverse=True)
+    groups[single] = np.array([f"{pair >> 32}|{pair & 0xFFFFFFFF}" for pair in pairs.tolist()], object)[which]
+    names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+    rest = ~single
+    groups[rest] = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]) for i, j, k, m in zip(
+        *(cut.tolist() for cut in (to_a[:-1][rest], to_a[1:][rest], to_b[:-1][rest], to_b[1:][rest])))]
+    return groups.tolist()
+
+
 class Aligner:
     """Aligns words with their leading space under both tokenizers."""
 
@@ -87,28 +108,25 @@ class Aligner:
             for number, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.anchor = len(self.b.encode(ANCHOR))
 
-    def byte_level(self, words: list[str], raw: bytes) -> Side:
-        """Tokens of A; offsets count characters from the start of each word."""
-        found = self.a.encode_batch(words, add_special_tokens=False)
+    def byte_level(self, runs: list[str], raw: bytes) -> Side:
+        """Tokens of A; offsets count characters from the start of each run."""
+        found = self.a.encode_batch(runs, add_special_tokens=False)
         ids = [number for tokens in found for number in tokens.ids]
         spans = np.fromiter(chain.from_iterable(chain.from_iterable(tokens.offsets for tokens in found)),
                             np.int64, 2 * len(ids)).reshape(-1, 2)
-        lows = np.cumsum([0, *map(len, words)])[:-1]
+        lows = np.cumsum([0, *map(len, runs)])[:-1]
         spans += np.repeat(lows, np.fromiter(map(len, found), np.int64, len(found)))[:, None]
         data = np.frombuffer(raw, np.uint8)
         places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
         inside = np.append(spans[1:, 0] < spans[:-1, 1], False)
         return Side(ids, places[spans[:, 1]], inside[:len(ids)], self.a_bytes)
 
-    def pieces(self, words: list[str]) -> Side:
-        """Tokens of B; spans count bytes. Words go through the model in runs, each
-        behind a word of its own, so that all their spaces are in the text. A word
-        that ends in white space would join the next one, so it ends its run."""
+    def pieces(self, runs: list[str]) -> Side:
+        """Tokens of B; spans count bytes. Each run stands behind a word of its own,
+        so that all its spaces are in the text."""
         ids, ends, low = [], [np.zeros(1, np.int64)], 0
-        cuts = {at for at, word in enumerate(words, 1) if word[-1].isspace()}
-        cuts = sorted(cuts.union(range(0, len(words), RUN), [len(words)]))
-        for start, end in zip(cuts, cuts[1:]):
-            found = self.b.encode(ANCHOR + "".join(words[start:end]), return_type="proto").pieces
+        for run in runs:
+            found = self.b.encode(ANCHOR + run, return_type="proto").pieces
             ids += [piece.id for piece in found][self.anchor:]
             ends.append(np.array([piece.end for piece in found][self.anchor:], np.int64) + low - len(ANCHOR))
             low = int(ends[-1][-1])
@@ -121,17 +139,16 @@ class Aligner:
         because their tokens stand for other bytes."""
         raw = "".join(words).encode()
         bounds = np.cumsum([0, *(len(word.encode()) for word in words)])
-        a, b = self.byte_level(words, raw), self.pieces(words)
+        runs = word_runs(words)
+        a, b = self.byte_level(runs, raw), self.pieces(runs)
         if a.text != raw or b.text != raw:
             return self._without_misfits(words)
         ends = np.union1d(a.ends, b.ends)
         of_a, of_b = np.searchsorted(a.ends, ends), np.searchsorted(b.ends, ends)
         cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
-        to_a = [0, *(np.searchsorted(a.ends, cuts) + 1).tolist()]
-        to_b = [0, *(np.searchsorted(b.ends, cuts) + 1).tolist()]
-        names_a, names_b = list(map(str, a.ids.tolist())), list(map(str, b.ids.tolist()))
-        groups = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m])
-                  for i, j, k, m in zip(to_a, to_a[1:], to_b, to_b[1:])]
+        to_a = np.append(0, np.searchsorted(a.ends, cuts) + 1)
+        to_b = np.append(0, np.searchsorted(b.ends, cuts) + 1)
+        groups = write_groups(a.ids, b.ids, to_a, to_b)
         of_word = np.searchsorted(cuts, bounds, side="right").tolist()
         return {"n_a": np.diff(np.searchsorted(a.ends, bounds, side="right")),
                 "n_b": np.diff(np.searchsorted(b.ends, bounds, side="right")),
