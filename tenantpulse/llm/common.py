@@ -45,3 +45,11 @@ def keep_ids(rows: DataFrame, ids: DataFrame, column: str | list[str]) -> DataFr
     """The rows whose ``column`` is among the distinct ``ids`` (same column); up
     to a million ids are sent to where the rows are read."""
     return rows.join(small_side(ids), column, "left_semi")
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = "_" + name
+    return name

@@ -22,7 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenantpulse.llm.common import small_side
+from tenantpulse.llm.common import free_name, small_side
 from tenantpulse.plans.common import materialize
 from tenantpulse.session import new_run_dir
 from tenantpulse.sources.tables import read_table
@@ -82,7 +82,7 @@ def leaking_documents(spark: SparkSession, docs: DataFrame, items: DataFrame) ->
     """Each document with each benchmark item that it contains: ``doc_id``,
     ``item_id``, ``shared``, ``n_shingles`` and ``containment`` (0 to 1). Rows
     that repeat a ``doc_id`` or lack one are listed like others."""
-    leaks = find_leaks(spark, docs, items)
+    leaks = materialize(spark, find_leaks(spark, docs, items), new_run_dir(spark, "leaking-texts") + "/leaks")
     names = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
     return names.join(small_side(leaks), "text_key").select(
         "doc_id", "item_id", "shared", "n_shingles",
@@ -93,8 +93,9 @@ def drop_leaking(spark: SparkSession, docs: DataFrame, items: DataFrame) -> Data
     """The documents that contain no benchmark item, all columns kept."""
     leaks = find_leaks(spark, docs, items).select("text_key").distinct()
     leaks = materialize(spark, leaks, new_run_dir(spark, "leaking-texts") + "/keys")
-    return (docs.withColumn("text_key", F.xxhash64("text"))
-            .join(small_side(leaks), "text_key", "left_anti").select(docs.columns))
+    key = free_name(docs, "text_key")
+    return (docs.withColumn(key, F.xxhash64("text"))
+            .join(small_side(leaks.toDF(key)), key, "left_anti").select(docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ the whole text, hashed into a fixed number of slots.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -32,7 +31,6 @@ SLOTS = 4096
 TRAINING_DOCUMENTS = 600
 UNDETERMINED = "und"
 _LOWER = bytes(range(256)).lower()
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def triple_frequencies(column: pa.Array) -> np.ndarray:
@@ -105,7 +103,7 @@ def _predict(model: dict):
             rows = triple_frequencies(batch.column("text"))
             names = np.full(len(rows), UNDETERMINED, dtype=object)
             scores = np.zeros(len(rows))
-            readable = np.array([bool(text and _LETTER.search(text))
+            readable = np.array([any(map(str.isalpha, text or ""))
                                  for text in batch.column("text").to_pylist()], dtype=bool)
             families, machines = model["families"]
             if families:

@@ -25,9 +25,12 @@ from tenantpulse.session import ship_package
 from tenantpulse.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+# An address is looked for around each @, and numbers from where their digits begin,
+# so that long unbroken texts take no longer than others of their size.
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -61,14 +64,25 @@ def _valid(kind: str, match: str) -> bool:
         return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match.split("."))
     if kind == "card":
         return 14 <= len(digits) <= 19 and _luhn(digits)
-    return kind == "email" or 10 <= len(digits) <= 15
+    return 10 <= len(digits) <= 15
+
+
+def _email_spans(text: str) -> Iterator[tuple[int, int, int]]:
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(MAILBOX))
+        host = MAIL_HOST.match(text, at) if start < at else None
+        free = host.end() if host else at + 1
+        if host:
+            yield start, KINDS.index("email"), free
+        at = text.find("@", free)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, order of the kind, end)`` of every valid match, in order."""
-    kinds = [kind for kind in KINDS if kind != "email" or "@" in text]
-    return sorted((match.start(), KINDS.index(kind), match.end()) for kind in kinds
-                  for match in PATTERNS[kind].finditer(text) if _valid(kind, match[0]))
+    numbers = ((match.start(), KINDS.index(kind), match.end()) for kind, pattern in PATTERNS.items()
+               for match in pattern.finditer(text) if _valid(kind, match[0]))
+    return sorted([*_email_spans(text), *numbers])
 
 
 def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantpulse.llm.common import free_name
 from tenantpulse.session import new_run_dir
 from tenantpulse.sources.tables import read_table
 
@@ -119,16 +120,16 @@ def _ledger_exists(spark: SparkSession, ledger: str) -> bool:
 
 
 def with_findings(spark: SparkSession, docs: DataFrame, ledger: str | None = None,
-                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """All documents with their findings in a new column ``secret_spans``, in
-    order of position; empty for texts that are clean, empty or null. Without a
-    ``ledger`` folder a new one is begun."""
+                  rules: tuple[Rule, ...] = RULES, name: str = "secret_spans") -> DataFrame:
+    """All documents with their findings in a new column ``name``, in order of
+    position; empty for texts that are clean, empty or null. Without a ``ledger``
+    folder a new one is begun. Repeated rows and rows without an id are kept."""
     ledger = ledger or new_run_dir(spark, "secret-scan") + "/ledger"
-    found = scan_new_blobs(spark, docs, ledger, rules).toDF("secret_blob", "secret_spans")
-    named = docs.withColumn("secret_blob", F.sha2(F.coalesce("text", F.lit("")), 256))
+    blob = free_name(docs, "secret_blob")
+    found = scan_new_blobs(spark, docs, ledger, rules).toDF(blob, name)
+    named = docs.withColumn(blob, F.sha2(F.coalesce("text", F.lit("")), 256))
     clean = F.array().cast(FINDINGS)
-    return named.join(found, "secret_blob", "left").select(
-        *docs.columns, F.coalesce("secret_spans", clean).alias("secret_spans"))
+    return named.join(found, blob, "left").select(*docs.columns, F.coalesce(name, clean).alias(name))
 
 
 def _joined(spans: Column) -> Column:
@@ -160,13 +161,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, ledger: str | None = None
                         F.when(span["start"] >= done["at"], F.lit(MASK)).otherwise(F.lit("")))
         return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
+    spans = free_name(docs, "secret_spans")
     first = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    masked = F.aggregate("secret_spans", first, step, lambda done: F.concat(
+    masked = F.aggregate(spans, first, step, lambda done: F.concat(
         done["text"], F.col("text").substr(done["at"] + 1, F.length("text"))))
-    rows = with_findings(spark, docs, ledger).withColumn(
-        "text", F.when(F.size("secret_spans") > 0, masked).otherwise(F.col("text")))
+    rows = with_findings(spark, docs, ledger, name=spans).withColumn(
+        "text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.size("secret_spans") > 0, F.length("text"))
+        rows = rows.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text"))
                                .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)
 

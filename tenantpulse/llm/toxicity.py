@@ -177,6 +177,8 @@ def train(docs: DataFrame, labels: DataFrame,
         _training_rows, "toxic int, slots array<int>, patterns array<boolean>")
         .toArrow().combine_chunks())
     toxic = sample.column("toxic").to_numpy() == 1
+    if toxic.all() or not toxic.any():
+        return np.zeros(0, np.int64), np.zeros(0, np.float32), -5.0
     lists = sample.column("slots").combine_chunks()
     slots = lists.flatten().to_numpy()
     rows = np.repeat(np.arange(len(toxic)), np.diff(lists.offsets.to_numpy()))

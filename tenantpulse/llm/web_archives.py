@@ -34,6 +34,7 @@ WARC_MEMBER = "archive/pages.warc.gz"
 INDEX_MEMBER = "indexes/blocks.txt"
 BLOCK_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
+TASK_BYTES = 1 << 23
 RECORD_ID = "urn:page:"
 
 
@@ -191,7 +192,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     ``url``, ``payload_bytes``, ``payload_digest``, ``record_type``,
     ``refers_to`` and ``payload`` (null for revisits)."""
     blocks = archives.mapInArrow(_find_blocks, "archive string, offset long, size long")
-    return blocks.repartition("archive", "offset").mapInArrow(
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    return blocks.repartition(size // TASK_BYTES + 1, "archive", "offset").mapInArrow(
         _read_blocks, "page_id long, url string, payload_bytes long, payload_digest string, "
         "record_type string, refers_to long, payload binary")
 
