@@ -3,8 +3,11 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps,
 with the columns of ``documents``; the last one returns the token ids of every
 piece of them and where they go in the training sequences. Stages are written as Parquet and read
-again before the next, so a failed run resumes from files and no stage repeats
-the work of an earlier one.
+again before the next, so no stage repeats the work of an earlier one, and a failed run goes on
+after its last finished stage if it is given the same folder again.
+
+Documents are told apart by ``doc_id``: what a stage drops under an id goes with all rows of that
+id. Rows without an id are only dropped for what their own text holds.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from tenantpulse.llm.common import small_side
 from tenantpulse.plans.common import materialize
 from tenantpulse.session import new_run_dir
 from tenantpulse.sources.tables import read_table
+from tenantpulse.streaming.common import exists
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -68,10 +72,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    folder = new_run_dir(spark, "corpus-pipeline")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table; ``folder`` keeps what each returns."""
+    folder = folder or new_run_dir(spark, "corpus-pipeline")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        docs = materialize(spark, stage(spark, docs, data_dir), os.path.join(folder, f"stage-{number}"))
+        path = os.path.join(folder, f"stage-{number}")
+        finished = exists(spark, os.path.join(path, "_SUCCESS"))
+        docs = spark.read.parquet(path) if finished else materialize(spark, stage(spark, docs, data_dir), path)
     return docs
