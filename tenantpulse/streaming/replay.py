@@ -14,17 +14,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantpulse.functions.dates import utc_date
 from tenantpulse.session import new_run_dir
-from tenantpulse.sources import job_messages as JM
 from tenantpulse.sources.tables import job_messages
 from tenantpulse.streaming import common as C
+from tenantpulse.streaming.ledger import EventLedger
 
 DEFAULT_START = "2026-06-01 00:00:00"
-LEDGER_SCHEMA = ("shard_id string, sequence_number string, company_id string, nb_jobs bigint, "
-                 "replay string, batch int, day date")
-EVENT = ["day", "shard_id", "sequence_number"]
-STORED = "stored"
 
 
 def start_time(spark: SparkSession, start: str | dt.datetime, path: str) -> dt.datetime | None:
@@ -41,16 +36,6 @@ def start_time(spark: SparkSession, start: str | dt.datetime, path: str) -> dt.d
     return dt.datetime.fromtimestamp(spark.read.parquet(path).first()[0] / 1e6, dt.timezone.utc)
 
 
-def counted_events(messages: DataFrame) -> DataFrame:
-    return JM.job_events(messages).select("shard_id", "sequence_number", "company_id", "nb_jobs",
-                                          utc_date(F.col("ts")).alias("day"))
-
-
-def _on_days_of(ledger: DataFrame, events: DataFrame) -> DataFrame:
-    """The part of the ledger with the days of ``events``; other days are not read."""
-    return ledger.where(F.col("day").isin([row[0] for row in events.select("day").distinct().collect()]))
-
-
 def stream_replay_daily_jobs(spark: SparkSession, data_dir: str, start: str | dt.datetime = DEFAULT_START,
                              output_dir: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Replay the job stream from ``start`` (a UTC time, ``earliest`` or ``latest``) and add
@@ -64,30 +49,16 @@ def stream_replay_daily_jobs(spark: SparkSession, data_dir: str, start: str | dt
     out = output_dir or new_run_dir(spark, "stream_replay_daily_jobs")
     name = re.sub(r"[^0-9A-Za-z]+", "-", str(start))
     position = start_time(spark, start, os.path.join(out, "_starts", name))
-    root = os.path.join(out, "ledger")
-    stored = os.path.join(root, f"replay={STORED}", "batch=0")
-    if not C.exists(spark, os.path.join(stored, "_SUCCESS")):
-        before = job_messages(spark, data_dir).where(
-            F.lit(False) if position is None else F.col("arrival_ts") < position)
-        counted_events(before).write.mode("overwrite").partitionBy("day").parquet(stored)
-
-    def ledger() -> DataFrame:
-        return spark.read.schema(LEDGER_SCHEMA).option("basePath", root).parquet(root)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        events = counted_events(batch).persist()
-        known = _on_days_of(ledger(), events).where((F.col("replay") != name) | (F.col("batch") != batch_id))
-        events.join(known, EVENT, "left_anti").write.mode("overwrite").partitionBy("day").parquet(
-            os.path.join(root, f"replay={name}", f"batch={batch_id}"))
-        events.unpersist()
-
+    ledger = EventLedger(spark, os.path.join(out, "ledger"))
+    before = job_messages(spark, data_dir)
+    ledger.start(before.where(F.lit(False) if position is None else F.col("arrival_ts") < position))
     stream = source if source is not None else C.table_stream(spark, data_dir, "job_messages")
     if position is not None:
         stream = stream.where(F.col("arrival_ts") >= position)
-    C.run_batches(stream, add, os.path.join(out, "_checkpoints", name))
-    added = ledger().where(F.col("replay") == name).groupBy("company_id", "day").agg(
+    C.run_batches(stream, lambda batch, batch_id: ledger.add(batch, name, batch_id), os.path.join(out, "_checkpoints", name))
+    added = ledger.read().where(F.col("reader") == name).groupBy("company_id", "day").agg(
         F.count(F.lit(1)).alias("events_added"), F.sum("nb_jobs").alias("jobs_added"))
-    totals = _on_days_of(ledger(), added).groupBy("company_id", "day").agg(F.sum("nb_jobs").alias("jobs"))
+    totals = ledger.on_days_of(added).groupBy("company_id", "day").agg(F.sum("nb_jobs").alias("jobs"))
     return added.join(totals, ["company_id", "day"]).select(
         "company_id", "day", "events_added", "jobs_added", "jobs")
 

@@ -14,7 +14,8 @@ from tenantpulse.operators.numbering import number_rows
 from tenantpulse.plans import activity_metrics, churn_history, delivered_training, message_tables, \
     revenue_bridge, tenant_changes
 from tenantpulse.sources import snapshots, tables
-from tenantpulse.streaming import profile_history, replay
+from tenantpulse.streaming import expiring_counts, profile_history, replay
+from tenantpulse.streaming.ledger import EventLedger
 from tests.oracle import assert_same, normalise
 from tests.tables import write_tables
 from tests.test_streaming import rows, staged_stream
@@ -67,8 +68,7 @@ def test_replays_add_every_event_once(spark, sf001, tmp_path):
     assert rows(replay.stream_replay_daily_jobs(spark, sf001, output_dir=out, source=source)) == first
     assert replay.stream_replay_daily_jobs(spark, sf001, "earliest", out).count() == 0
     events = message_tables.decode_job_messages(spark, sf001)
-    ledger = spark.read.schema(replay.LEDGER_SCHEMA).parquet(os.path.join(out, "ledger"))
-    assert ledger.count() == events.count()
+    assert EventLedger(spark, os.path.join(out, "ledger")).read().count() == events.count()
     assert replay.stream_replay_daily_jobs(spark, sf001, "latest", str(tmp_path / "new")).count() == 0
     everything = replay.stream_replay_daily_jobs(spark, sf001, "earliest", str(tmp_path / "all"))
     assert everything.where("jobs <> jobs_added").count() == 0
@@ -156,3 +156,30 @@ def test_rejected_changes_survive_a_crash(spark, sf001, tmp_path, monkeypatch):
     rejects = spark.read.parquet(os.path.join(root, "rejected-v=000002", "rejected")).count()
     assert tenant_changes.apply_tenant_changes(spark, sf001, root).count() > 0
     assert spark.read.parquet(os.path.join(root, "rejected-v=000002", "rejected")).count() == rejects > 0
+
+
+def job(number: int, company: str, jobs: int, at: dt.datetime, created: dt.datetime | None = None) -> tuple:
+    """A job message made up for the test."""
+    payload = {"companyID": company, "nbJobs": jobs}
+    if created:
+        payload["creationDate"] = int(created.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    return f"{number:05d}", "s", "k", at, json.dumps(payload)
+
+
+def test_counters_expire_day_by_day(spark, tmp_path):
+    messages = [job(1, "a", 2, day(0, 5)), job(1, "a", 2, day(0, 5)), job(2, "a", -1, day(20), day(10)),
+                job(3, "b", 4, day(100), day(70)), ("00004", "s", "k", day(120), "no json")]
+    folder = write_tables(spark, str(tmp_path / "t"), job_messages=messages)
+    found = expiring_counts.stream_expiring_job_counts(spark, folder, str(tmp_path / "out"))
+    start = dt.date(2026, 1, 1)
+    got = sorted((r.company_id, (r.day - start).days, r.job30, r.job90) for r in found.collect())
+    assert got == [("a", 0, 2, 2), ("a", 10, 1, 1), ("a", 30, -1, 1), ("a", 40, 0, 1), ("a", 90, 0, -1),
+                   ("a", 100, 0, 0), ("b", 70, 4, 4), ("b", 100, 0, 4)]
+    again = expiring_counts.stream_expiring_job_counts(spark, folder, str(tmp_path / "out"))
+    assert rows(again) == rows(found)
+
+
+def test_expiring_counts_match_sql_over_batches(spark, sf001, tmp_path):
+    source = staged_stream(spark, sf001, "job_messages", tmp_path)
+    found = expiring_counts.stream_expiring_job_counts(spark, sf001, str(tmp_path / "out"), source)
+    assert assert_same(found, sf001, expiring_counts.STREAM_EXPIRING_JOB_COUNTS_SQL) > 0
