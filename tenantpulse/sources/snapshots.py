@@ -79,3 +79,12 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if not existing:
         raise FileNotFoundError(f"no snapshot under {root}")
     return spark.read.parquet(version_path(root, existing[-1]))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder into place at once; fails if the target is there."""
+    fs, hsource = _fs(spark, source)
+    _, htarget = _fs(spark, target)
+    fs.mkdirs(htarget.getParent())
+    if fs.exists(htarget) or not fs.rename(hsource, htarget):
+        raise RuntimeError(f"could not publish {target}")
