@@ -45,12 +45,13 @@ class EventLedger:
         if not C.exists(self.spark, os.path.join(self.root, f"reader={STORED}", "batch=0", "_SUCCESS")):
             self._write(self._events(messages), STORED, 0)
 
-    def add(self, messages: DataFrame, reader: str, batch_id: int) -> None:
-        """Add the events of a micro-batch that the ledger lacks."""
+    def add(self, messages: DataFrame, reader: str, batch_id: int) -> DataFrame:
+        """Add the events of a micro-batch that the ledger lacks, and return them."""
         events = self._events(messages).persist()
         known = self.on_days_of(events).where((F.col("reader") != reader) | (F.col("batch") != batch_id))
         self._write(events.join(known, EVENT, "left_anti"), reader, batch_id)
         events.unpersist()
+        return self.read().where((F.col("reader") == reader) & (F.col("batch") == batch_id))
 
     def read(self) -> DataFrame:
         if not C.exists(self.spark, self.root):

@@ -14,7 +14,7 @@ from tenantpulse.operators.numbering import number_rows
 from tenantpulse.plans import activity_metrics, churn_history, delivered_training, message_tables, \
     revenue_bridge, tenant_changes
 from tenantpulse.sources import snapshots, tables
-from tenantpulse.streaming import expiring_counts, profile_history, replay
+from tenantpulse.streaming import expiring_counts, job_stream, profile_history, replay
 from tenantpulse.streaming.ledger import EventLedger
 from tests.oracle import assert_same, normalise
 from tests.tables import write_tables
@@ -75,6 +75,16 @@ def test_replays_add_every_event_once(spark, sf001, tmp_path):
     assert everything.agg(F.sum("events_added")).first()[0] == events.count()
 
 
+def test_old_records_delivered_again_do_not_count(spark, sf001, tmp_path):
+    out = str(tmp_path / "run")
+    source = staged_stream(spark, sf001, "job_messages", tmp_path)
+    first = rows(job_stream.stream_running_job_counts(spark, sf001, out, source))
+    # No streaming state is left between the runs; the copies come as a new file.
+    folder = tmp_path / "src-job_messages"
+    (folder / "part-9.parquet").write_bytes((folder / "part-0.parquet").read_bytes())
+    assert rows(job_stream.stream_running_job_counts(spark, sf001, out, source)) == first
+
+
 def test_revenue_bridge_adds_up(spark, tmp_path):
     messages = [profile(1, "a", day(3), 10.0), profile(2, "a", day(40), 15.5), profile(3, "b", day(5), 4.0),
                 profile(4, "b", day(130), 3.0), profile(5, "c", day(70), 0.0), profile(6, "a", day(41), None)]
