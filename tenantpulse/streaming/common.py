@@ -1,5 +1,5 @@
-"""Shared plumbing of the streaming jobs: sources, de-duplication, running
-to the end of the available input, and batch-versioned state tables."""
+"""Shared plumbing of the streaming jobs: sources, running to the end of the
+available input, and batch-versioned state tables."""
 
 from __future__ import annotations
 
@@ -7,11 +7,9 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenantpulse.sources import tables
 
-DEDUP_DELAY = "7 days"
 RECORD_KEY = ["shard_id", "sequence_number"]
 
 
@@ -40,22 +38,6 @@ def folder_stream(spark: SparkSession, folder: str, schema,
     return reader.parquet(folder)
 
 
-def distinct_records(stream: DataFrame, key: list[str] | None = None,
-                     delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of a record across micro-batches.
-
-    The watermark that bounds the de-duplication state is on the time each
-    record is processed (the micro-batch's timestamp), not on a time carried
-    by the record: processing time only moves forward, so no record is ever
-    behind the watermark and dropped as late, however out of order the
-    stream's own times are. Copies processed within ``delay`` of each other
-    are dropped; older state is evicted."""
-    return (stream.withColumn("_seen_at", F.current_timestamp())
-            .withWatermark("_seen_at", delay)
-            .dropDuplicatesWithinWatermark(key or RECORD_KEY)
-            .drop("_seen_at"))
-
-
 def run_available(writer, checkpoint: str, timeout_s: int | None = None):
     """Process everything available now, then stop; return the query."""
     query = (writer.option("checkpointLocation", checkpoint)

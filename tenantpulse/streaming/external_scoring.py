@@ -30,6 +30,7 @@ from tenantpulse.sources import job_messages as JM
 from tenantpulse.sources import tables
 from tenantpulse.streaming import common as C
 from tenantpulse.streaming.job_stream import enrich
+from tenantpulse.streaming.ledger import run_new_records
 
 # A scorer takes one CSV payload and returns the predicted label (0 or 1);
 # it raises on failure.
@@ -137,13 +138,13 @@ def stream_score_external(spark: SparkSession, data_dir: str, output_dir: str |
     chosen = scorer or http_scorer(endpoint, timeout_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = JM.job_events(batch)
+        events = JM.events_of(JM.classify(batch))
         enriched = enrich(events, tables.tenants(spark, data_dir))
         C.write_batch(score_external(enriched, chosen, max_in_flight, timeout_s, drop_failed),
                       os.path.join(out, "rows"), batch_id)
 
     raw = source if source is not None else C.table_stream(spark, data_dir, "job_messages")
-    C.run_batches(C.distinct_records(raw), handle, os.path.join(out, "_checkpoint"))
+    run_new_records(raw, handle, out)
     return C.read_batches(spark, os.path.join(out, "rows"), OUTPUT_SCHEMA)
 
 

@@ -14,14 +14,14 @@ from tenantpulse.sources import job_messages as JM
 from tenantpulse.sources import tables
 from tenantpulse.streaming import common as C
 from tenantpulse.streaming.job_stream import train_model
+from tenantpulse.streaming.ledger import run_new_records
 
 SCORED_SCHEMA = ("shard_id string, sequence_number string, company_id string, "
                  "arrival_ts timestamp, risk_of_churn boolean, score_status string")
 
 
 def _profile_records(spark: SparkSession, data_dir: str, source: DataFrame | None) -> DataFrame:
-    raw = source if source is not None else C.table_stream(spark, data_dir, "company_messages")
-    return C.distinct_records(raw)
+    return source if source is not None else C.table_stream(spark, data_dir, "company_messages")
 
 
 def score_profiles(model, profiles: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def stream_score_company_profiles(spark: SparkSession, data_dir: str,
         C.write_batch(CM.rejects_of(classified), os.path.join(out, "rejects"), batch_id)
         classified.unpersist()
 
-    C.run_batches(_profile_records(spark, data_dir, source), handle,
-                  os.path.join(out, "_checkpoint"))
+    run_new_records(_profile_records(spark, data_dir, source), handle, out)
     return C.read_batches(spark, os.path.join(out, "rows"), SCORED_SCHEMA)
 
 
@@ -108,8 +107,7 @@ def stream_upsert_tenant_profiles(spark: SparkSession, data_dir: str,
         versions.write(merged, batch_id)
         C.write_batch(CM.rejects_of(classified), os.path.join(out, "rejects"), batch_id)
 
-    C.run_batches(_profile_records(spark, data_dir, source), handle,
-                  os.path.join(out, "_checkpoint"))
+    run_new_records(_profile_records(spark, data_dir, source), handle, out)
     return versions.latest().drop("profile_seq")
 
 
@@ -214,13 +212,11 @@ def stream_join_profile_jobs(spark: SparkSession, data_dir: str, output_dir: str
         C.table_stream(spark, data_dir, "company_messages")
     both = (jobs_raw.withColumn("stream", F.lit("jobs"))
             .unionByName(prof_raw.withColumn("stream", F.lit("profiles"))))
-    records = C.distinct_records(both, ["stream", *C.RECORD_KEY])
     held = C.BatchVersions(spark, os.path.join(out, "held"))
     held.initialise(spark.createDataFrame([], HELD_SCHEMA))
     versions_root = os.path.join(out, "profile_versions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         profiles, _ = CM.decode(batch.where(F.col("stream") == "profiles").drop("stream"),
                                 deduplicate=False)
         C.write_batch(profiles.select(*[c.split()[0] for c in VERSION_SCHEMA.split(", ")]),
@@ -243,9 +239,8 @@ def stream_join_profile_jobs(spark: SparkSession, data_dir: str, output_dir: str
             (p.job90 + F.col("nb_jobs")).alias("job90")), os.path.join(out, "rows"), batch_id)
         held.write(matched.where(p.isNull()).select(*HELD_SCHEMA_COLS), batch_id)
         matched.unpersist()
-        batch.unpersist()
 
-    C.run_batches(records, handle, os.path.join(out, "_checkpoint"))
+    run_new_records(both, handle, out, ["stream", *C.RECORD_KEY])
     return newest_rows(spark, os.path.join(out, "rows"))
 
 

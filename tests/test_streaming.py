@@ -11,6 +11,7 @@ from tenantpulse.plans import activity_metrics, message_tables
 from tenantpulse.sources import job_messages as JM
 from tenantpulse.streaming import clickstream, common, external_scoring, job_stream, \
     profile_stream
+from tenantpulse.streaming.ledger import RecordLedger
 from tests.oracle import assert_same, normalise
 from tests.tables import write_tables
 
@@ -324,3 +325,46 @@ def test_archive_keeps_company_ids_as_received(spark, tmp_path):
     kept = job_stream.archive_job_events(spark, folder, str(tmp_path / "out"))
     assert dict(kept.dtypes)["company_id"] == "string"
     assert {r.company_id for r in kept.collect()} == batch >= {"007", " t_a"}
+
+
+def _archive(spark, folder, out, source):
+    return job_stream.archive_job_events(spark, folder, out, source=source)
+
+
+def _enrich(spark, folder, out, source):
+    return job_stream.stream_enrich_score_jobs(spark, folder, out, source=source)
+
+
+def _score_outside(spark, folder, out, source):
+    return external_scoring.stream_score_external(spark, folder, out, source=source, scorer=lambda payload: 1)
+
+
+def _score_profiles(spark, folder, out, source):
+    return profile_stream.stream_score_company_profiles(spark, folder, out, source=source)
+
+
+@pytest.mark.parametrize("name, job", [("job_messages", _archive), ("job_messages", _enrich),
+                                       ("job_messages", _score_outside), ("company_messages", _score_profiles)])
+def test_records_delivered_again_by_a_later_run_count_once(spark, sf0001, tmp_path, name, job):
+    live = stage(sf0001, name, str(tmp_path / "live"), parts=2)
+    schema = spark.read.parquet(live).schema
+    out = str(tmp_path / "out")
+    first = rows(job(spark, sf0001, out, common.folder_stream(spark, live, schema)))
+    table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+    pq.write_table(table, os.path.join(live, "again.parquet"))
+    again = rows(job(spark, sf0001, out, common.folder_stream(spark, live, schema)))
+    assert again == first
+    assert len({row[:2] for row in first}) == len(first) > 0
+
+
+def test_a_repeated_micro_batch_gets_its_records_again(spark, tmp_path):
+    ledger = RecordLedger(spark, str(tmp_path / "ledger"), common.RECORD_KEY)
+    batch = spark.createDataFrame(
+        [("s", "1", datetime.datetime(2020, 1, 1)), ("s", "1", datetime.datetime(2020, 1, 1)),
+         ("s", "2", datetime.datetime(2026, 1, 1)), ("s", "3", None)],
+        "shard_id string, sequence_number string, arrival_ts timestamp")
+    for _ in range(2):
+        new = ledger.new_records(batch, 0)
+        assert sorted(r.sequence_number for r in new.collect()) == ["1", "2", "3"]
+        ledger.add(new, 0)
+    assert ledger.new_records(batch, 1).count() == 0
