@@ -62,15 +62,12 @@ visits AS (
   GROUP BY coalesce(m.login_subject, fa.user_company), m.username, m.login_pos)"""
 
 
-def _flat_timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Copies of an event are identical, so dropping untimed rows before the
-    # de-duplication is equivalent and lets the scan skip them.
-    events = tables.activity_events(spark, data_dir).where(F.col("time").isNotNull())
-    return A.flatten(events)
+def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.activity_events(spark, data_dir).where(F.col("time").isNotNull())
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.resolve_companies(_flat_timed(spark, data_dir))
+    return A.activity(tables.activity_events(spark, data_dir))
 
 
 def decode_activity_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +128,7 @@ def current_users(flat: DataFrame) -> DataFrame:
 def users_per_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current users of each tenant, 0 if none."""
     t = tables.tenants(spark, data_dir).select("company_id")
-    return (t.join(current_users(_flat_timed(spark, data_dir)), "company_id", "left")
+    return (t.join(current_users(A.flat_rows(_timed(spark, data_dir))), "company_id", "left")
             .select("company_id", F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users")))
 
 
@@ -170,7 +167,7 @@ FROM tenants t LEFT JOIN activity a ON a.company_id = t.company_id GROUP BY t.co
 
 def tenant_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sentiment recorded at tenant creation: tenants and those at risk."""
-    flat = A.flatten(tables.activity_events(spark, data_dir))
+    flat = A.flat_rows(tables.activity_events(spark, data_dir))
     order = F.struct(F.col("ts").isNull(), F.col("ts"), F.col("id"))
     created = (flat.where((F.col("event_type") == "TenantCreated") & F.col("subject").isNotNull())
                .groupBy(F.col("subject").alias("company_id"))
@@ -195,7 +192,7 @@ FROM tenants t LEFT JOIN created c ON c.company_id = t.company_id GROUP BY c.sen
 
 def _seen(spark: SparkSession, data_dir: str, as_of: str | dt.date) -> DataFrame:
     """Per company: its latest activity or job-log time on or before ``as_of``."""
-    act = _activity(spark, data_dir).select("company_id", "ts")
+    act = A.resolve_companies(A.flat_rows(_timed(spark, data_dir))).select("company_id", "ts")
     log = log_source.dated_jobs(tables.job_log(spark, data_dir)).select("company_id", "ts")
     both = act.unionByName(log).where(F.col("company_id").isNotNull())
     return (both.where(utc_date(F.col("ts")) <= as_of_date(as_of))
@@ -276,7 +273,7 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str,
                               relative_error: float = 0.01) -> DataFrame:
     """Per UTC day: approximate distinct active usernames (HyperLogLog++) and
     the exact number of distinct events."""
-    flat = _flat_timed(spark, data_dir).where(F.col("username").isNotNull())
+    flat = A.flatten(_timed(spark, data_dir), A.METRIC_COLUMNS).where(F.col("username").isNotNull())
     return (flat.groupBy(utc_date(F.col("ts")).alias("day"))
             .agg(F.approx_count_distinct("username", relative_error).cast("double").alias("users"),
                  F.count(F.lit(1)).alias("events")))
@@ -317,7 +314,7 @@ def tenant_usage_dashboard(spark: SparkSession, data_dir: str,
     from tenantpulse.sources.manifest import write_csv_with_manifest
 
     t = tables.tenants(spark, data_dir).select("company_id", "industry")
-    flat = _flat_timed(spark, data_dir).where(utc_date(F.col("ts")) <= as_of_date(as_of))
+    flat = A.flat_rows(_timed(spark, data_dir)).where(utc_date(F.col("ts")) <= as_of_date(as_of))
     users = current_users(flat)
     log = log_source.dated_jobs(tables.job_log(spark, data_dir))
     log = log.where(F.col("day") <= as_of_date(as_of))

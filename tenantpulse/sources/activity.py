@@ -22,6 +22,7 @@ COMPANY_TYPES = ("TenantCreated", "UserAdded", "UserDeleted", "UserLogin", "User
 
 ACTIVITY_COLUMNS = ["id", "source", "type", "event_type", "username", "company_id", "ts",
                     "nb_jobs", "data_size"]
+METRIC_COLUMNS = ["id", "source", "event_type", "username", "subject", "ts"]
 
 
 def flat_columns() -> list:
@@ -35,14 +36,22 @@ def flat_columns() -> list:
             F.col("data.dataSize").alias("data_size")]
 
 
-def flatten(events: DataFrame) -> DataFrame:
+def flat_rows(events: DataFrame) -> DataFrame:
+    """The CloudEvents' data flattened, redelivered copies included. For results that copies
+    cannot change, such as earliest and latest times: nothing is shuffled, and the scan
+    reads only the columns used."""
+    return events.select(*flat_columns())
+
+
+def flatten(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct (id, source) with the CloudEvent's data flattened.
 
     Redelivered copies of an event are identical rows, so a ``distinct`` over
     the flattened columns keeps exactly one per (id, source). It plans as a
     hash aggregation that drops copies map-side, and filters applied later
-    are pushed below it into the Parquet scan."""
-    return events.select(*flat_columns()).distinct()
+    are pushed below it into the Parquet scan. Name the ``columns`` needed,
+    with ``id`` and ``source`` among them, as none can be pruned later."""
+    return flat_rows(events).select(*(columns or ["*"])).distinct()
 
 
 def user_companies(flat: DataFrame) -> DataFrame:
@@ -55,9 +64,12 @@ def user_companies(flat: DataFrame) -> DataFrame:
             .agg(F.min_by("subject", order).alias("user_company")))
 
 
-def resolve_companies(flat: DataFrame) -> DataFrame:
-    """Add ``company_id``: the subject, else the user's registration company."""
-    lookup = user_companies(flat)
+def resolve_companies(flat: DataFrame, registrations: DataFrame | None = None) -> DataFrame:
+    """Add ``company_id``: the subject, else the user's registration company.
+
+    ``registrations`` may give the same events with copies (``flat_rows``), so that the
+    lookup needs no de-duplication of its own."""
+    lookup = user_companies(flat if registrations is None else registrations)
     known = flat.where(F.col("subject").isNotNull()).withColumn("company_id", F.col("subject"))
     unknown = (flat.where(F.col("subject").isNull())
                .join(lookup, "username", "left")
@@ -66,19 +78,14 @@ def resolve_companies(flat: DataFrame) -> DataFrame:
     return known.unionByName(unknown)
 
 
-def decode(events: DataFrame, keep_null_times: bool = True) -> DataFrame:
-    """Typed activity rows with companies resolved.
-
-    With ``keep_null_times=False`` events without a time are dropped before
-    anything else, including the registration lookup.
-    """
-    flat = flatten(events)
-    if not keep_null_times:
-        flat = flat.where(F.col("ts").isNotNull())
-    return resolve_companies(flat)
+def decode(events: DataFrame) -> DataFrame:
+    """Typed activity rows with companies resolved."""
+    return resolve_companies(flatten(events), flat_rows(events))
 
 
 def activity(events: DataFrame) -> DataFrame:
     """The activity used by the usage metrics: timed events only, each with
-    its resolved company (possibly null)."""
-    return decode(events, keep_null_times=False)
+    its resolved company (possibly null). Untimed events don't take part in
+    the registration lookup either."""
+    timed = events.where(F.col("time").isNotNull())
+    return resolve_companies(flatten(timed, METRIC_COLUMNS), flat_rows(timed))
