@@ -15,7 +15,9 @@ No token reaches over the start of a spaced word, so each different word of a
 batch is aligned once. Each batch of texts is kept as lists of its words and of
 the words' links, without the texts. Corpus-wide counts then go back to the
 batches by a join on id pairs, of which a batch names each once, so frequent
-pairs are no hot keys and nothing passes through the driver.
+pairs are no hot keys and nothing passes through the driver. A batch is kept in
+many short rows, and one batch at a time is put together again, so memory does
+not grow with the number of batches that a task reads or writes.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +45,8 @@ from tenantpulse.sources.tables import read_table
 SPACE = "▁"
 RUN = 64
 ANCHOR = "x"
+ALIGNED_AT_ONCE = 1 << 19
+ROW_VALUES = 1 << 13
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -158,6 +164,15 @@ class Aligner:
                 "links": a.ids[of_a] << 32 | b.ids[of_b],
                 "misfit": np.zeros(len(words), bool)}
 
+    def align_all(self, words: list[str]) -> dict[str, np.ndarray | list[str]]:
+        """``align`` for any number of words, about ``ALIGNED_AT_ONCE`` characters at a
+        time, as the tokenizers' own results take far more memory than what is kept."""
+        part = np.cumsum([0, *map(len, words)])[:-1] // ALIGNED_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(words)]
+        found = [self.align(words[start:end]) for start, end in zip(cuts, cuts[1:])]
+        return {name: list(chain.from_iterable(one[name] for one in found)) if name == "groups"
+                else np.concatenate([one[name] for one in found]) for name in found[0]}
+
     def _without_misfits(self, words: list[str]) -> dict[str, np.ndarray | list[str]]:
         """Align the other words; those whose tokens stand for other bytes get none."""
         fits = np.array([self._fits(word) for word in words])
@@ -191,63 +206,86 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 PER_TEXT = ("n_a", "n_b", "n_groups", "n_links")
-BATCH_SCHEMA = ("doc_id array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, "
-                "n_links array<long>, groups_sha256 array<string>, words array<int>, word_ends array<long>, "
-                "links array<int>, link_ends array<long>, pairs array<long>, counts array<long>")
+LISTS = {"words": pa.int32(), "links": pa.int32(), "sizes": pa.int32(), "pairs": pa.int64(), "counts": pa.int64()}
+BATCH_SCHEMA = ("batch long, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, "
+                "groups_sha256 string, start int, words array<int>, links array<int>, sizes array<int>, "
+                "pairs array<long>, counts array<long>")
+
+
+def _rows(batch: int, kind: pa.DataType, cells: dict[str, pa.Array]) -> pa.RecordBatch:
+    """Rows of a batch that have only some of the columns."""
+    schema = pa.schema([("batch", pa.int64()), ("doc_id", kind), *((name, pa.int64()) for name in PER_TEXT),
+                        ("groups_sha256", pa.string()), ("start", pa.int32()),
+                        *((name, pa.list_(values)) for name, values in LISTS.items())])
+    size = len(next(iter(cells.values())))
+    cells = {"batch": pa.array(np.full(size, batch)), **cells}
+    return pa.record_batch([cells.get(field.name, pa.nulls(size, field.type)) for field in schema], schema=schema)
+
 
+def _lists(name: str, bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, LISTS[name]))
 
-def _align_batch(aligner: Aligner, doc_ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
+
+def _align_batch(aligner: Aligner, batch: int, doc_ids: pa.Array,
+                 texts: list[str | None]) -> Iterator[pa.RecordBatch]:
+    """A row per text with its words as numbers, then the links of these words and the
+    batch's linked pairs, each in rows of at most ``ROW_VALUES`` words or pairs."""
     numbers: dict[str, int] = {}
-    rows, ends = [], []
-    for text in texts:
-        for words in spaced_words(text) if text else ():
-            rows += [numbers.setdefault(word, len(numbers)) for word in words]
-        ends.append(len(rows))
-    found = aligner.align(list(numbers))
-    words, word_ends = np.array(rows, np.int32), np.array(ends, np.int64)
-    misfits = _sums(found["misfit"][words], word_ends) > 0
+    rows = [np.array([numbers.setdefault(word, len(numbers)) for words in (spaced_words(text) if text else ())
+                      for word in words], np.int32) for text in texts]
+    found = aligner.align_all(list(numbers))
     groups, digests = found["groups"], []
-    for start, end, misfit in zip([0, *ends], ends, misfits.tolist()):
-        written = ";".join([groups[word] for word in rows[start:end]]) if end > start and not misfit else ""
+    for at, words in enumerate(rows):
+        if found["misfit"][words].any():
+            rows[at] = words[:0]
+        written = ";".join(map(groups.__getitem__, rows[at].tolist()))
         digests.append(hashlib.sha256(written.encode()).hexdigest() if written else "")
-    kept = np.repeat(~misfits, np.diff(np.concatenate([[0], word_ends])))
-    words, word_ends = words[kept], _sums(kept, word_ends).cumsum()
+    words, word_ends = np.concatenate(rows), np.cumsum(list(map(len, rows)))
+    yield _rows(batch, doc_ids.type, {
+        "doc_id": doc_ids, **{name: pa.array(_sums(found[name][words], word_ends)) for name in PER_TEXT},
+        "groups_sha256": pa.array(digests, pa.string()), "words": _lists("words", np.append(0, word_ends), words)})
     pairs, links = np.unique(found["links"], return_inverse=True)
     times = np.bincount(words, minlength=len(numbers))
     counts = np.zeros(len(pairs), np.int64)
     np.add.at(counts, links, np.repeat(times, found["n_links"]))
-    cells = {"doc_id": doc_ids, **{name: _sums(found[name][words], word_ends) for name in PER_TEXT},
-             "groups_sha256": pa.array(digests, pa.string()), "words": words, "word_ends": word_ends,
-             "links": links.astype(np.int32), "link_ends": np.cumsum(found["n_links"]),
-             "pairs": pairs, "counts": counts}
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(cell)], pa.int32()), pa.array(cell))
-             for cell in cells.values()]
-    return pa.record_batch(lists, names=list(cells))
+    cuts = np.append(np.arange(0, len(numbers), ROW_VALUES), len(numbers))
+    yield _rows(batch, doc_ids.type, {
+        "start": pa.array(cuts[:-1], pa.int32()), "sizes": _lists("sizes", cuts, found["n_links"]),
+        "links": _lists("links", np.append(0, np.cumsum(found["n_links"]))[cuts], links)})
+    cuts = np.append(np.arange(0, len(pairs), ROW_VALUES), len(pairs))
+    yield _rows(batch, doc_ids.type, {
+        "start": pa.array(cuts[:-1], pa.int32()), "pairs": _lists("pairs", cuts, pairs),
+        "counts": _lists("counts", cuts, counts)})
 
 
 def _aligned(byte_level_path: str, pieces_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(byte_level_path, pieces_path)
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in slices(batches, "text"):
-            yield _align_batch(aligner, batch.column("doc_id"), batch.column("text").to_pylist())
+            yield from _align_batch(aligner, next(numbers), batch.column("doc_id"), batch.column("text").to_pylist())
 
     return run
 
 
-def _text_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unpack aligned batches to a row per text, with sums of its links' counts."""
-    for batch in batches:
-        for row in range(len(batch)):
-            cell = {name: batch.column(name)[row].values for name in batch.schema.names}
-            number = {name: cell[name].to_numpy(zero_copy_only=False)
-                      for name in ("words", "word_ends", "links", "link_ends")}
-            known = cell["known"]
-            out = {name: cell[name] for name in ("doc_id", *PER_TEXT)}
-            for name, field in (("n_best", "best"), ("count_sum", "total")):
-                values = known.field(field).to_numpy(zero_copy_only=False).astype(np.int64)
-                per_word = _sums(values[number["links"]], number["link_ends"])
-                out[name] = pa.array(_sums(per_word[number["words"]], number["word_ends"]), pa.int64())
-            yield pa.record_batch(out | {"groups_sha256": cell["groups_sha256"]})
+def _values(column: pa.ChunkedArray) -> np.ndarray:
+    """The values of a list column in one array."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
+def _text_totals(rows: pa.Table, known: pa.Table) -> pa.Table:
+    """Put a batch together again: a row per text, with sums of its links' counts.
+    ``known`` has these by the place of each pair; other pairs count nothing."""
+    texts = rows.filter(pc.is_valid(rows["words"]))
+    parts = rows.filter(pc.is_valid(rows["links"])).sort_by("start")
+    links, link_ends = _values(parts["links"]), np.cumsum(_values(parts["sizes"]), dtype=np.int64)
+    words, word_ends = _values(texts["words"]), np.cumsum(pc.list_value_length(texts["words"]).to_numpy(), dtype=np.int64)
+    out = {name: texts[name] for name in ("doc_id", *PER_TEXT)}
+    for name, field in (("n_best", "best"), ("count_sum", "total")):
+        values = np.zeros(links.max(initial=-1) + 1, np.int64)
+        values[known["place"].to_numpy()] = known[field].to_numpy()
+        out[name] = pa.array(_sums(_sums(values[links], link_ends)[words], word_ends))
+    return pa.table(out | {"groups_sha256": texts["groups_sha256"]})
 
 
 def align_tokenizers(spark: SparkSession, docs: DataFrame, byte_level_path: str | None = None,
@@ -265,7 +303,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, byte_level_path: str
     and the text (such as those with a U+2581), have no tokens: zeros and an empty
     string. Each row is counted, so repeated rows and null ids are too; other
     columns are ignored; an empty table gives empty ones. A worker holds about
-    8 MB of texts, or one longer text, and up to 40 times that while it aligns.
+    8 MB of texts, or one longer text, at a time.
     """
     ship_package(spark)
     folder = new_run_dir(spark, "token-alignment")
@@ -274,10 +312,12 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, byte_level_path: str
         spark, docs.select("doc_id", "text").mapInArrow(
             _aligned(byte_level_path or default_tokenizer("byte_bpe_50k.json"),
                      pieces_path or default_tokenizer("piece_bpe_32k.model")),
-            BATCH_SCHEMA.format(kind=kind)).withColumn("batch", F.monotonically_increasing_id()),
+            BATCH_SCHEMA.format(kind=kind)),
         os.path.join(folder, "batches"))
-    named = batches.select("batch", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "own")).select(
-        "batch", "place", F.col("own.pairs").alias("pair"), F.col("own.counts").alias("count"))
+    named = batches.where(F.col("pairs").isNotNull()).select(
+        "batch", "start", F.posexplode(F.arrays_zip("pairs", "counts")).alias("at", "own")).select(
+        "batch", (F.col("start") + F.col("at")).alias("place"), F.col("own.pairs").alias("pair"),
+        F.col("own.counts").alias("count"))
     totals = (named.groupBy("pair").agg(F.sum("count").alias("total")).where("total > 0")
               .withColumn("b_id", F.col("pair").bitwiseAND(0xFFFFFFFF)))
     highest = totals.groupBy("b_id").agg(F.max("total").alias("highest"))
@@ -286,11 +326,10 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, byte_level_path: str
             "pair", F.shiftright("pair", 32).alias("a_id"), "b_id", "total",
             (F.col("total") == F.col("highest")).alias("best")),
         os.path.join(folder, "links"))
-    known = (named.join(links, "pair", "left").groupBy("batch").agg(F.array_sort(F.collect_list(F.struct(
-        "place", F.coalesce("total", F.lit(0)).alias("total"),
-        F.coalesce(F.col("best").cast("int"), F.lit(0)).alias("best")))).alias("known")))
-    per_text = batches.drop("pairs", "counts").join(known, "batch", "left").drop("batch").withColumn(
-        "known", F.coalesce("known", F.from_json(F.lit("[]"), known.schema["known"].dataType))).mapInArrow(
+    known = named.join(links, "pair").select(
+        F.col("batch").alias("of_batch"), "place", "total", F.col("best").cast("int").alias("best"))
+    per_text = batches.where(F.col("pairs").isNull()).drop("pairs", "counts").groupBy("batch").cogroup(
+        known.groupBy("of_batch")).applyInArrow(
         _text_totals, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                       "count_sum long, groups_sha256 string")
     return per_text, links.drop("pair")

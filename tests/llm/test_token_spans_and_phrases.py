@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -92,6 +93,23 @@ def test_alignment_equals_comparing_all_tokens(spark, docs, texts):
     assert sum(row[3] for row in plain) == links.agg({"total": "sum"}).first()[0]
 
 
+def test_aligned_batches_are_kept_in_short_rows(texts, monkeypatch):
+    aligner = token_alignment.load_aligner(*map(
+        token_alignment.default_tokenizer, ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+
+    def totals() -> tuple[int, list[dict]]:
+        kept = pa.Table.from_batches(token_alignment._align_batch(aligner, 7, pa.array(range(len(texts))), texts))
+        own = [count for row in kept["counts"].to_pylist() for count in row or ()]
+        known = pa.table({"place": range(len(own)), "total": own, "best": [1] * len(own)})
+        longest = max(len(row or ()) for name in ("sizes", "pairs") for row in kept[name].to_pylist())
+        return longest, token_alignment._text_totals(kept, known).to_pylist()
+
+    whole = totals()
+    monkeypatch.setattr(token_alignment, "ROW_VALUES", 20)
+    monkeypatch.setattr(token_alignment, "ALIGNED_AT_ONCE", 300)
+    assert whole[0] > 20 and totals() == (20, whole[1])
+
+
 def test_alignment_of_nothing(spark, docs):
     assert token_alignment.align_tokenizers(spark, docs.limit(0))[0].collect() == []
     assert [r.n_links for r in token_alignment.align_tokenizers(spark, docs.where("doc_id < 2"))[0].collect()] == [0, 0]
