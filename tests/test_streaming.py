@@ -327,6 +327,22 @@ def test_archive_keeps_company_ids_as_received(spark, tmp_path):
     assert {r.company_id for r in kept.collect()} == batch >= {"007", " t_a"}
 
 
+def test_daily_jobs_archive_has_few_folders_for_many_companies(spark, tmp_path):
+    # Messages made up for the test: 60 companies with a job each on one day.
+    at = datetime.datetime(2026, 3, 1, 12)
+    folder = write_tables(spark, str(tmp_path / "data"), job_messages=[
+        (str(n), "s", "k", at, f'{{"companyID":"c{n}","userID":"u","nbJobs":{n}}}') for n in range(60)])
+    new, old = str(tmp_path / "new"), str(tmp_path / "old")
+    want = normalise((f"c{n}", at.date(), 1, n) for n in range(60))
+    assert rows(job_stream.stream_daily_jobs(spark, folder, new)) == want
+    holders = {where for where, _, files in os.walk(new) if "day=" in where and files}
+    assert 0 < len(holders) <= job_stream.RECOVERY_BUCKETS
+    # An archive with a folder for each company is read and continued as it is.
+    job_stream.archive_job_events(spark, folder, os.path.join(old, "archive"))
+    assert rows(job_stream.stream_daily_jobs(spark, folder, old)) == want
+    assert not os.path.exists(os.path.join(old, "archive_by_day"))
+
+
 def _archive(spark, folder, out, source):
     return job_stream.archive_job_events(spark, folder, out, source=source)
 
