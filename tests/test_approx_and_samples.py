@@ -1,11 +1,13 @@
 """Approximate jobs within their stated error; samples deterministic."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
 from tenantpulse.plans import activity_metrics, job_log_metrics, message_tables, training
 from tests.oracle import duck
+from tests.tables import write_tables
 
 
 def test_daily_active_users_within_five_percent(spark, sf001):
@@ -34,6 +36,18 @@ def test_job_users_per_tenant_within_five_percent(spark, sf001):
         assert abs(got[company][0] - users) <= 0.05 * users
 
 
+def test_job_users_need_no_full_sketch_for_each_company(spark, tmp_path):
+    # Messages made up for the test: an empty user id is a user, a missing one is not.
+    users = ['"userID":"",', '"userID":"a",', '"userID":"a",', ""]
+    folder = write_tables(spark, str(tmp_path), job_messages=[
+        (str(n), "s", "k", datetime.datetime(2026, 3, 1), f'{{"companyID":"c",{user}"nbJobs":1}}')
+        for n, user in enumerate(users)])
+    found = message_tables.approx_job_users_per_tenant(spark, folder)
+    assert [tuple(row) for row in found.collect()] == [("c", 2.0, 4)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "MS[0]" not in plan
+
+
 def test_job_size_quantiles_are_values_with_close_ranks(spark, sf001):
     got = {r.company_id: r for r in job_log_metrics.approx_job_size_quantiles(spark, sf001).collect()}
     sizes = {}
