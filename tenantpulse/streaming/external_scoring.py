@@ -11,9 +11,9 @@ never sent.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
-import queue
 import threading
 import time
 import urllib.request
@@ -58,33 +58,51 @@ def bounded_calls(payloads: list[str | None], scorer: Scorer, at_once: int,
     """The scorer's labels, null where there is no payload or the call failed.
 
     At most ``at_once`` calls wait for an answer. A call's time runs from its
-    own start, so one that hangs fails alone and frees its place.
+    own start, so one that hangs fails alone and frees its place. Each caller
+    makes one call after the other; a new one takes the place of one that hangs.
     """
     verdicts: list[int | None] = [None] * len(payloads)
-    waiting = [i for i, payload in enumerate(payloads) if isinstance(payload, str)][::-1]
-    started: dict[int, float] = {}
-    answers: queue.SimpleQueue = queue.SimpleQueue()
-
-    def call(number: int) -> None:
-        try:
-            answers.put((number, int(scorer(payloads[number]))))
-        except Exception:
-            answers.put((number, None))
-
-    while waiting or started:
-        while waiting and len(started) < at_once:
-            number = waiting.pop()
-            started[number] = time.monotonic()
-            threading.Thread(target=call, args=(number,), daemon=True).start()
-        rest = min(started.values()) + timeout_s - time.monotonic()
-        try:
-            number, verdict = answers.get(timeout=max(rest, 0.001))
-            if started.pop(number, None) is not None:
-                verdicts[number] = verdict
-        except queue.Empty:
-            late = time.monotonic() - timeout_s
-            started = {i: begun for i, begun in started.items() if begun > late}
-    return verdicts
+    waiting = (i for i, payload in enumerate(payloads) if isinstance(payload, str))
+    begun: dict[int, float] = {}
+    names = itertools.count()
+    lock, finished = threading.Lock(), threading.Event()
+
+    def call(name: int) -> None:
+        number, verdict = None, None
+        while True:
+            with lock:
+                if name not in begun:
+                    return
+                if number is not None:
+                    verdicts[number] = verdict
+                number = next(waiting, None)
+                if number is None:
+                    del begun[name]
+                    if not begun:
+                        finished.set()
+                    return
+                begun[name] = time.monotonic()
+            try:
+                verdict = int(scorer(payloads[number]))
+            except Exception:
+                verdict = None
+
+    def add_callers(count: int) -> None:
+        for name in itertools.islice(names, count):
+            begun[name] = time.monotonic()
+            threading.Thread(target=call, args=(name,), daemon=True).start()
+
+    with lock:
+        add_callers(min(at_once, len(payloads)))
+        rest = timeout_s
+    while begun and not finished.wait(max(rest, 0.001)):
+        with lock:
+            late = [name for name, start in begun.items() if start <= time.monotonic() - timeout_s]
+            for name in late:
+                del begun[name]
+            add_callers(len(late))
+            rest = min(begun.values(), default=0) + timeout_s - time.monotonic()
+    return list(verdicts)
 
 
 def call_scorer(rows: DataFrame, scorer: Scorer, max_in_flight: int = 20,
@@ -110,7 +128,8 @@ def score_external(enriched: DataFrame, scorer: Scorer, max_in_flight: int = 20,
     payload = scorer_payload(F.col("revenue"), F.col("employees"), F.col("job30"),
                              F.col("job90"), F.col("monthly_fee"), F.col("total_fee"),
                              F.col("industry"))
-    with_payload = enriched.withColumn("payload", F.when(F.col("known"), payload))
+    with_payload = enriched.select("shard_id", "sequence_number", "company_id", "job30", "job90", "stored_flag",
+                                   "known", F.when(F.col("known"), payload).alias("payload"))
     called = call_scorer(with_payload, scorer, max_in_flight, timeout_s)
     status = (F.when(~F.col("known"), "unknown_tenant")
               .when(F.col("verdict").isNotNull(), "scored").otherwise("failed"))

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -343,6 +344,20 @@ def test_daily_jobs_archive_has_few_folders_for_many_companies(spark, tmp_path):
     assert not os.path.exists(os.path.join(old, "archive_by_day"))
 
 
+def test_callers_make_one_call_after_the_other():
+    callers = set()
+
+    def scorer(payload: str) -> int:
+        callers.add(threading.current_thread().name)
+        return int(payload) % 2
+
+    payloads = [None if n % 7 == 0 else str(n) for n in range(100)]
+    want = [None if payload is None else int(payload) % 2 for payload in payloads]
+    assert external_scoring.bounded_calls(payloads, scorer, 2, 5) == want
+    assert 1 <= len(callers) <= 2
+    assert external_scoring.bounded_calls([], scorer, 2, 5) == []
+
+
 def _archive(spark, folder, out, source):
     return job_stream.archive_job_events(spark, folder, out, source=source)
 
