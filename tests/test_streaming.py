@@ -1,6 +1,7 @@
 """Streaming jobs against their batch equivalents, over several micro-batches."""
 
 import datetime
+import json
 import os
 import threading
 
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tenantpulse.plans import activity_metrics, message_tables
 from tenantpulse.sources import job_messages as JM
-from tenantpulse.streaming import clickstream, common, external_scoring, job_stream, \
-    profile_stream
+from tenantpulse.streaming import clickstream, common, company_days, external_scoring, \
+    job_stream, profile_stream
 from tenantpulse.streaming.ledger import RecordLedger
 from tests.oracle import assert_same, normalise
 from tests.tables import write_tables
@@ -344,6 +345,56 @@ def test_daily_jobs_archive_has_few_folders_for_many_companies(spark, tmp_path):
     assert not os.path.exists(os.path.join(old, "archive_by_day"))
 
 
+def _made_up_jobs(spark, folder, companies):
+    # Messages made up for the test: a job on each of two days for every company.
+    return write_tables(spark, folder, job_messages=[
+        (f"{n}-{day}", "s", "k", datetime.datetime(2026, 3, day, 12),
+         json.dumps({"companyID": company, "userID": "u", "nbJobs": n}))
+        for n, company in enumerate(companies) for day in (1, 2)])
+
+
+def test_archive_costs_one_file_for_each_company_and_day(spark, tmp_path):
+    data, out = _made_up_jobs(spark, str(tmp_path / "data"), [f"c{n}" for n in range(30)]), str(tmp_path / "out")
+    assert job_stream.archive_job_events(spark, data, out).count() == 60
+    files = [os.path.join(where, name) for where, _, names in os.walk(os.path.join(out, "events")) for name in names]
+    assert len(files) == 60
+    # A reader of one company's day opens no other file: these are spoilt for the test.
+    for path in files:
+        if "company=c7/day=2026-03-02" not in path:
+            with open(path, "wb") as spoilt:
+                spoilt.write(b"not a Parquet file")
+    wanted = (F.col("company_id") == "c7") & (F.col("day") == "2026-03-02")
+    found = job_stream.read_archive(spark, out, wanted).collect()
+    assert [(r.company_id, r.sequence_number, r.nb_jobs) for r in found] == [("c7", "7-2", 7)]
+
+
+def test_archive_folders_are_named_alike_by_both_writers(spark, tmp_path, monkeypatch):
+    data = _made_up_jobs(spark, str(tmp_path / "data"), ["a/b=c", "", " t", "50%", "x:y?", "Zoë", "[1]", "a'b\"\n"])
+    new, old = str(tmp_path / "new"), str(tmp_path / "old")
+    want = rows(job_stream.archive_job_events(spark, data, new))
+    with monkeypatch.context() as remote:
+        remote.setattr(company_days, "local_folder", lambda spark, path: None)
+        assert rows(job_stream.archive_job_events(spark, data, old)) == want
+    folders = [{os.path.relpath(where, f"{out}/events") for where, _, _ in os.walk(f"{out}/events") if "day=" in where}
+               for out in (new, old)]
+    assert folders[0] == folders[1] and len(folders[0]) == 16
+    # An archive that a file sink began is continued by it.
+    more = _made_up_jobs(spark, str(tmp_path / "more"), [f"c{n}" for n in range(10)])
+    assert len(rows(job_stream.archive_job_events(spark, more, old))) > len(want)
+
+
+def test_a_repeated_micro_batch_replaces_its_archived_events(spark, tmp_path):
+    at = datetime.datetime(2026, 3, 1, 12)
+    events = spark.createDataFrame([("s", str(n), company, "u", when, n, None, when) for n, (company, when) in
+                                    enumerate([("a", at), ("a", at), ("b", at), (None, at), ("b", None), (None, None)])],
+                                   company_days.FILE_SCHEMA)
+    folder, lists = str(tmp_path / "events"), str(tmp_path / "lists")
+    for batch_id in (0, 0, 1):
+        company_days.append(events, folder, lists, batch_id, F.lit(0))
+    kept = company_days.read(spark, folder, lists)
+    assert rows(kept.drop("day")) == rows(events.unionByName(events))
+
+
 def test_callers_make_one_call_after_the_other():
     callers = set()
 
